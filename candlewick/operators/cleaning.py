@@ -14,6 +14,12 @@ RECORD_KEY = ["src_file", "src_pos"]
 INPUT_ORDER = ["landed_at", "src_file", "src_pos"]
 
 
+def landed_file_buckets() -> list:
+    """Buckets that follow input order: one per landed file, ordered by landing time and
+    name. A file is one API response, so its size is bounded by the request cap."""
+    return [F.col("landed_at"), F.col("src_file")]
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per landed record: copies of a record share src_file and src_pos and are
     equal in every column, so any one of them stands for all."""

@@ -1,36 +1,18 @@
-"""Lookup joins whose small side is broadcast only after its size is checked."""
+"""Lookup joins between fact-sized rows and dimension-sized lookups.
+
+No side is broadcast on a guess. Adaptive query execution measures the lookup side
+after its shuffle map stage and turns the join into a broadcast hash join only when
+that measured size is under spark.sql.adaptive.autoBroadcastJoinThreshold; a larger
+lookup keeps the shuffled sort-merge join, which adaptive execution can still split
+when one key is skewed. The size check therefore runs on the real data, costs no
+extra job, and holds whatever the lookup grows to.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup, in rows, that is shipped whole to every executor. Lookups here are
-# narrow (a key and an id or a few labels), so this stays well under a few hundred MB.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Marks a lookup for broadcast when it holds at most max_rows rows.
-
-    The lookup is persisted and counted (the count stops at max_rows + 1), so the join
-    then reads it from the cache. A larger lookup is returned unmarked and the join
-    falls back to a shuffled sort-merge join, which adaptive execution can still
-    convert or split when a key is skewed.
-    """
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
 
 
-def lookup_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Equi-joins a fact-sized frame with a dimension-sized lookup, broadcasting the
-    lookup when its size allows."""
-    return df.join(bounded_broadcast(lookup, max_rows), on=on, how=how)
+def lookup_join(df: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Equi-joins rows with a lookup; the engine picks broadcast or shuffle by measured size."""
+    return df.join(lookup, on=on, how=how)

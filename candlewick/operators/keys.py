@@ -1,8 +1,9 @@
 """Key operators: first and latest row per key, gap-free surrogate ids, insert-if-absent,
 and the first-come pairing that decides which SIC codes are stored.
 
-None of these moves a whole table, or a whole group, into one task: per-key picks are
-aggregations with map-side partial results, and numbering range-partitions the rows.
+None of these moves a whole table, or a whole group of unbounded size, into one task:
+per-key picks are aggregations with map-side partial results, and numbering splits the
+rows into buckets that follow the numbering order.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from candlewick.session import shared_dir
 
+# Rounds of the first-come pairing between lineage cuts.
+ROUNDS_PER_CHECKPOINT = 8
+
 
 def _struct_pick(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], pick) -> DataFrame:
     rest = [c for c in df.columns if c not in keys and c not in order_cols]
@@ -40,38 +44,37 @@ def number_rows(
     df: DataFrame,
     order_cols: Sequence[str],
     id_col: str,
+    buckets: Sequence[Column],
     offset: Column | None = None,
-    ranges: int | None = None,
 ) -> DataFrame:
     """Adds id_col numbering the rows offset + 1, offset + 2, ... in order_cols order.
 
-    order_cols must order the rows totally. The rows are range-partitioned on the order;
-    each range numbers its own rows, and a running total over the per-range row counts
-    (one row per range, so its size is bounded by the number of ranges) gives each range
-    its starting offset. Unlike a window without a partition, no task sees every row, and
-    unlike monotonically_increasing_id the ids do not depend on input partitioning.
+    order_cols must order the rows totally, and buckets must coarsen that order: a row
+    that comes earlier never falls in a later bucket (for example the landed file of a
+    record ordered by landed_at, src_file, src_pos). Each bucket numbers its own rows in
+    one window partition; a running total over the per-bucket row counts (one row per
+    bucket) gives each bucket its starting offset. No task sees more than one bucket's
+    rows, no sampling job runs, and unlike monotonically_increasing_id the ids do not
+    depend on how the input is partitioned.
     """
-    spark = df.sparkSession
-    n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
+    bucket_cols = [f"_bucket{i}" for i in range(len(buckets))]
+    bucketed = df.select("*", *[b.alias(name) for b, name in zip(buckets, bucket_cols)])
+    local = bucketed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*bucket_cols).orderBy(*order_cols))
     )
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = local.groupBy(*bucket_cols).agg(F.max("_local").alias("_size"))
     before = sizes.select(
-        "_range",
+        *bucket_cols,
         F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_size").over(Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_before"),
     )
     base = offset if offset is not None else F.lit(0)
-    numbered = local.join(F.broadcast(before), "_range")
-    return numbered.withColumn(
-        id_col, (F.col("_before") + F.col("_local") + base).cast("long")
-    ).drop("_range", "_local", "_before")
+    numbered = local.join(before, bucket_cols)
+    return numbered.withColumn(id_col, (F.col("_before") + F.col("_local") + base).cast("long")).drop(
+        *bucket_cols, "_local", "_before"
+    )
 
 
 def max_id(table: DataFrame | None, id_col: str) -> Column:
@@ -86,17 +89,18 @@ def insert_if_absent(
     keys: Sequence[str],
     order_cols: Sequence[str],
     id_col: str,
+    buckets: Sequence[Column],
     stored: DataFrame | None = None,
 ) -> DataFrame:
     """The rows to insert into a table keyed by keys: the first candidate per key in
     order_cols order, minus keys already stored. Stored rows always win and are never
     updated. New ids continue after the largest stored id, in order of first appearance,
     so loading batches one at a time in order gives the same ids as loading them at once.
-    Candidate keys must not be null."""
+    buckets coarsen order_cols as number_rows requires. Candidate keys must not be null."""
     first = first_per_key(candidates, keys, order_cols)
     if stored is not None:
         first = first.join(stored.select(*keys), on=list(keys), how="left_anti")
-    return number_rows(first, order_cols, id_col, max_id(stored, id_col))
+    return number_rows(first, order_cols, id_col, buckets, max_id(stored, id_col))
 
 
 def first_come_pairs(
@@ -105,49 +109,50 @@ def first_come_pairs(
     right: Sequence[str],
     order_cols: Sequence[str],
     stored: DataFrame | None = None,
-    checkpoint_every: int = 1,
 ) -> DataFrame:
     """Walks rows in order_cols order and keeps a row only when neither its left key nor
     its right key belongs to a row kept before (or to a stored row).
 
     This is the greedy first-come matching between left and right keys, computed in
-    rounds instead of a row-by-row walk: in each round every remaining pair that comes
-    first among the remaining pairs of its left key and of its right key is kept (the
-    greedy walk keeps exactly those), and the pairs that share a key with a kept one are
-    dropped. Each round keeps at least the earliest remaining pair, so the loop ends.
+    rounds instead of a row-by-row walk. Each round marks as kept every undecided pair
+    that comes first among the undecided pairs of its left key and of its right key (the
+    greedy walk keeps exactly those: every earlier pair at either key is already decided
+    and none of them was kept), then marks as dropped the undecided pairs sharing a key
+    with a kept one. Every round decides at least the earliest undecided pair, so the
+    loop ends; in practice it takes as many rounds as the longest chain of pairs that
+    displace each other. A round is four window passes over the distinct pairs, each
+    partitioned by one key, so no task holds more than one key's pairs.
     Returns the kept rows (left, right and order columns), one per left key.
     """
     left, right, order_cols = list(left), list(right), list(order_cols)
     edges = first_per_key(rows.select(*left, *right, *order_cols), [*left, *right], order_cols)
-    edges = edges.withColumn("_o", F.struct(*order_cols))
     if stored is not None:
-        edges = edges.join(stored.select(*left), left, "left_anti").join(
-            stored.select(*right), right, "left_anti"
-        )
-    shared_dir(rows.sparkSession)
-    remaining = edges.checkpoint(eager=True)
-    kept: DataFrame | None = None
+        edges = edges.join(stored.select(*left), left, "left_anti").join(stored.select(*right), right, "left_anti")
+    by_left, by_right = Window.partitionBy(*left), Window.partitionBy(*right)
+    kept, order = F.col("_kept"), F.struct(*order_cols)
+    state = edges.withColumn("_kept", F.lit(None).cast("boolean"))
+    previous: DataFrame | None = None
     rounds = 0
-    while not remaining.isEmpty():
+    while True:
         rounds += 1
-        by_left = remaining.groupBy(*left).agg(F.min("_o").alias("_ol"))
-        by_right = remaining.groupBy(*right).agg(F.min("_o").alias("_or"))
+        undecided_order = F.when(kept.isNull(), order)
         chosen = (
-            remaining.join(by_left, left)
-            .join(by_right, right)
-            .where((F.col("_o") == F.col("_ol")) & (F.col("_o") == F.col("_or")))
-            .select(*left, *right, *order_cols, "_o")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        kept = chosen if kept is None else kept.unionByName(chosen)
-        remaining = remaining.join(chosen.select(*left), left, "left_anti").join(
-            chosen.select(*right), right, "left_anti"
-        )
-        remaining = (
-            remaining.checkpoint(eager=True)
-            if rounds % checkpoint_every == 0
-            else remaining.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.isNull()
+            & (order == F.min(undecided_order).over(by_left))
+            & (order == F.min(undecided_order).over(by_right))
         )
-    if kept is None:
-        return edges.drop("_o").limit(0)
-    return kept.drop("_o")
+        step = state.withColumn("_kept", F.when(chosen, F.lit(True)).otherwise(kept))
+        taken = F.max(F.when(kept, 1)).over(by_left).isNotNull() | F.max(F.when(kept, 1)).over(by_right).isNotNull()
+        step = step.withColumn("_kept", F.when(kept.isNull() & taken, F.lit(False)).otherwise(kept))
+        if rounds % ROUNDS_PER_CHECKPOINT == 0:
+            shared_dir(rows.sparkSession)
+            step = step.checkpoint(eager=True)
+        else:
+            step = step.persist(StorageLevel.MEMORY_AND_DISK)
+        undecided = step.where(kept.isNull()).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = state = step
+        if undecided == 0:
+            break
+    return state.where(kept).select(*left, *right, *order_cols)

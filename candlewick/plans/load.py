@@ -1,109 +1,201 @@
 """One all-at-once load of the four feeds into empty master and warehouse tables.
 
-FullLoad builds each table lazily, once, and shares it between the tables and reports
-that use it, so a report over the warehouse is one Spark plan from the landing scans.
+Warehouse writes each table it builds to Parquet under its root folder and hands out
+the stored table, read back with its schema. So every table is computed once, a
+report's plan starts from stored tables rather than from a tree that re-derives each
+dependency, and lineage stops at each table. Tables are built on first use, so a
+report only builds the tables it reads.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.plans import master, warehouse
 from candlewick.sources.landing import Feeds
 
 
-class FullLoad:
-    """Master and warehouse tables of loading every landed record at once."""
+def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Writes a table to Parquet, replacing what the folder held, and returns it read
+    back with the same columns and types. A partitioned table is rebalanced on its
+    partition columns first, so each task writes few files and adaptive execution
+    splits a partition that holds most of the rows."""
+    spark = df.sparkSession
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = writer_df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return read_table(spark, path, df)
 
-    def __init__(self, feeds: Feeds, news_cap: int = warehouse.NEWS_REQUEST_CAP):
+
+def read_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A stored table read with the columns and types of a frame of the same shape."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+class Warehouse:
+    """Master and warehouse tables of loading every landed record at once, stored under
+    root. Each property builds its table from the stored tables it depends on."""
+
+    def __init__(self, feeds: Feeds, root: str, news_cap: int = warehouse.NEWS_REQUEST_CAP):
         self.feeds = feeds
+        self.root = root.rstrip("/")
         self.news_cap = news_cap
+        self._tables: dict[str, DataFrame] = {}
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.feeds.spark
+
+    def _table(self, name: str, build, partition_by: Sequence[str] = ()) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = store_table(build(), f"{self.root}/{name}", partition_by)
+        return self._tables[name]
+
+    # ------------------------------------------------------------ master data
+
+    @property
+    def regions(self) -> DataFrame:
+        return self._table("regions", lambda: master.load_regions(self.feeds.market_hours))
+
+    @property
+    def exchanges(self) -> DataFrame:
+        return self._table("exchanges", lambda: master.load_exchanges(self.feeds.market_hours, self.regions))
+
+    @property
+    def industries(self) -> DataFrame:
+        return self._table("industries", lambda: master.load_industries(self.feeds.company_listings))
+
+    @property
+    def sic_industries(self) -> DataFrame:
+        return self._table("sicindustries", lambda: master.load_sic_industries(self.feeds.company_listings))
+
+    @property
+    def judged_companies(self) -> DataFrame:
+        """Screened company rows with their reject reason (null when accepted)."""
 
-    # master data
-    @cached_property
-    def master(self) -> master.MasterTables:
-        return master.build_master(self.feeds.market_hours, self.feeds.company_listings)
+        def build() -> DataFrame:
+            screened = master.screened_companies(self.feeds.company_listings, self.exchanges, self.industries)
+            return master.judge_companies(screened, self.sic_industries)
 
-    @cached_property
+        return self._table("_staging/companies", build)
+
+    @property
+    def companies_with_provenance(self) -> DataFrame:
+        return self._table("companies", lambda: master.load_companies(self.judged_companies))
+
+    @property
+    def companies(self) -> DataFrame:
+        return self.companies_with_provenance.select(*master.COMPANY_COLUMNS)
+
+    @property
+    def company_rejects(self) -> DataFrame:
+        return self._table("company_rejects", lambda: master.company_rejects(self.judged_companies))
+
+    def master_tables(self) -> dict[str, DataFrame]:
+        return {
+            "regions": self.regions,
+            "exchanges": self.exchanges,
+            "industries": self.industries,
+            "sicindustries": self.sic_industries,
+            "companies": self.companies,
+        }
+
+    @property
     def exports(self) -> DataFrame:
-        m = self.master
-        return master.export_companies(m.companies, m.exchanges, m.regions, m.industries, m.sic_industries)
+        """Every pull's export: each company exported by the pull that first stored it."""
+
+        def build() -> DataFrame:
+            return master.export_companies(
+                self.companies_with_provenance, self.exchanges, self.regions, self.industries, self.sic_industries
+            )
+
+        return self._table("exports", build, ["batch_date"])
 
-    @cached_property
+    # ------------------------------------------------------------ warehouse: companies and dates
+
+    @property
     def dim_companies(self) -> DataFrame:
-        return warehouse.dim_companies_rows(self.exports)
+        return self._table("dim_companies", lambda: warehouse.dim_companies_rows(self.exports))
 
-    @cached_property
+    @property
     def current_companies(self) -> DataFrame:
         return warehouse.current_companies(self.dim_companies)
 
-    # dates
-    @cached_property
+    @property
     def dim_time(self) -> DataFrame:
-        return warehouse.dim_time_rows(warehouse.feed_dates(self.feeds.ohlc_feed, self.feeds.news_feed))
+        return self._table(
+            "dim_time",
+            lambda: warehouse.dim_time_rows(warehouse.feed_dates(self.feeds.ohlc_feed, self.feeds.news_feed)),
+        )
+
+    # ------------------------------------------------------------ candles
 
-    # candles
-    @cached_property
+    @property
     def candle_content(self) -> DataFrame:
         return warehouse.candle_content(self.feeds.ohlc_feed)
 
-    @cached_property
+    @property
     def known_candles(self) -> DataFrame:
+        """Distinct candles of known tickers, with the highest company_id of the ticker."""
         return warehouse.known_candles(self.candle_content, self.dim_companies)
 
-    @cached_property
+    @property
     def fact_candles(self) -> DataFrame:
-        return warehouse.fact_candle_rows(self.known_candles)
+        return self._table("fact_candles", lambda: warehouse.fact_candle_rows(self.known_candles), ["batch_date"])
 
-    @cached_property
+    @property
     def candle_rejects(self) -> DataFrame:
-        return warehouse.candle_reject_rows(self.known_candles)
+        return self._table("candle_rejects", lambda: warehouse.candle_reject_rows(self.known_candles))
 
-    # news
-    @cached_property
-    def news_rows(self) -> DataFrame:
-        return warehouse.news_rows(self.feeds.news_feed)
+    # ------------------------------------------------------------ news
 
-    @cached_property
+    @property
     def selected_news(self) -> DataFrame:
-        return warehouse.select_news_windows(self.news_rows, self.news_cap)
-
-    @cached_property
-    def judged_news(self) -> DataFrame:
-        return warehouse.judge_news(self.selected_news)
+        """Records kept by the window choice, with the reason when one cannot be stored."""
+        selected = warehouse.select_news_windows(warehouse.news_rows(self.feeds.news_feed), self.news_cap)
+        return warehouse.judge_news(selected)
 
-    @cached_property
+    @property
     def news_rejects(self) -> DataFrame:
-        return warehouse.news_reject_rows(self.judged_news)
+        return self._table("news_rejects", lambda: warehouse.news_reject_rows(self.selected_news))
 
-    @cached_property
+    @property
     def news(self) -> DataFrame:
-        """dim_news rows with the nested topics and mentions kept for the facts."""
-        return warehouse.dim_news_rows(self.judged_news)
+        """dim_news rows with landed_at and the nested topics and mentions kept for the facts."""
+        return self._table("_staging/news_accepted", lambda: warehouse.dim_news_rows(self.selected_news), ["batch_date"])
 
-    @cached_property
+    @property
     def dim_news(self) -> DataFrame:
         return self.news.select(*warehouse.DIM_NEWS_COLUMNS)
 
-    @cached_property
+    @property
     def dim_topics(self) -> DataFrame:
-        return warehouse.dim_topics_rows(self.news)
+        return self._table("dim_topics", lambda: warehouse.dim_topics_rows(self.news))
 
-    @cached_property
+    @property
     def news_topic_entries(self) -> DataFrame:
-        return warehouse.fact_news_topic_entries(self.news, self.dim_topics)
+        """fact_news_topics rows with their article's date, title and sentiment."""
+        return self._table(
+            "_staging/news_topics", lambda: warehouse.fact_news_topic_entries(self.news, self.dim_topics)
+        )
 
-    @cached_property
+    @property
     def fact_news_topics(self) -> DataFrame:
         return warehouse.fact_news_topic_rows(self.news_topic_entries)
 
-    @cached_property
+    @property
     def news_company_entries(self) -> DataFrame:
-        return warehouse.fact_news_company_entries(self.news, self.dim_companies)
+        """fact_news_companies rows with their article's date and title."""
+        return self._table(
+            "_staging/news_companies",
+            lambda: warehouse.fact_news_company_entries(self.news, self.dim_companies),
+        )
 
-    @cached_property
+    @property
     def fact_news_companies(self) -> DataFrame:
         return warehouse.fact_news_company_rows(self.news_company_entries)
 

@@ -20,6 +20,7 @@ from candlewick.functions.time import batch_date_of
 from candlewick.operators.cleaning import (
     INPUT_ORDER,
     blanks_to_null,
+    landed_file_buckets,
     distinct_records,
     drop_incomplete,
 )
@@ -74,7 +75,9 @@ def region_rows(market_hours: DataFrame) -> DataFrame:
 
 def load_regions(market_hours: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """New regions: each region name once, from its first complete record."""
-    new = insert_if_absent(region_rows(market_hours), ["region_name"], INPUT_ORDER, "region_id", stored)
+    new = insert_if_absent(
+        region_rows(market_hours), ["region_name"], INPUT_ORDER, "region_id", landed_file_buckets(), stored
+    )
     return new.select(*REGION_COLUMNS)
 
 
@@ -97,7 +100,12 @@ def load_exchanges(market_hours: DataFrame, regions: DataFrame, stored: DataFram
     """New exchanges: each name once, from its first occurrence by input order and list
     position, with that occurrence's region."""
     new = insert_if_absent(
-        exchange_rows(market_hours, regions), ["exchange_name"], [*INPUT_ORDER, "list_pos"], "exchange_id", stored
+        exchange_rows(market_hours, regions),
+        ["exchange_name"],
+        [*INPUT_ORDER, "list_pos"],
+        "exchange_id",
+        landed_file_buckets(),
+        stored,
     )
     return new.select(*EXCHANGE_COLUMNS)
 
@@ -114,7 +122,12 @@ def industry_rows(company_listings: DataFrame) -> DataFrame:
 def load_industries(company_listings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """New industries: each (industry, sector) pair once, numbered by first appearance."""
     new = insert_if_absent(
-        industry_rows(company_listings), ["industry_name", "industry_sector"], INPUT_ORDER, "industry_id", stored
+        industry_rows(company_listings),
+        ["industry_name", "industry_sector"],
+        INPUT_ORDER,
+        "industry_id",
+        landed_file_buckets(),
+        stored,
     )
     return new.select(*INDUSTRY_COLUMNS)
 
@@ -211,7 +224,7 @@ def load_companies(judged: DataFrame, stored: DataFrame | None = None) -> DataFr
     """New companies: the first accepted row per (ticker, delisted flag), numbered in input
     order, with the provenance of that row."""
     accepted = judged.where(F.col("reason").isNull()).drop("reason")
-    new = insert_if_absent(accepted, COMPANY_KEY, INPUT_ORDER, "company_id", stored)
+    new = insert_if_absent(accepted, COMPANY_KEY, INPUT_ORDER, "company_id", landed_file_buckets(), stored)
     return new.select(*COMPANY_COLUMNS, *PROVENANCE_COLUMNS)
 
 

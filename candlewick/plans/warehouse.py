@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.text import is_blank
 from candlewick.functions.time import batch_date_of, calendar_columns, crawl_of, time_id_of
-from candlewick.operators.cleaning import INPUT_ORDER, distinct_records, require_columns
+from candlewick.operators.cleaning import INPUT_ORDER, distinct_records, landed_file_buckets, require_columns
 from candlewick.operators.joins import lookup_join
 from candlewick.operators.keys import insert_if_absent, last_per_key, max_id, number_rows
 from candlewick.sources.landing import news_columns, ohlc_columns
@@ -97,6 +97,9 @@ DIM_NEWS_COLUMNS = [
     "overall_sentiment_score",
     "overall_sentiment_label",
 ]
+# Company versions numbered within one window partition, at most.
+IDS_PER_BUCKET = 1_000_000
+
 # Ids of one batch date's articles: yyyymmdd times this, plus a position within the date.
 NEWS_IDS_PER_DATE = 1_000_000_000
 
@@ -110,7 +113,8 @@ def dim_companies_rows(exports: DataFrame, stored: DataFrame | None = None) -> D
     exports = require_columns(exports, [*EXPORT_COLUMNS, "batch_date"])
     if stored is not None:
         exports = exports.join(stored.select("batch_date").distinct(), "batch_date", "left_anti")
-    numbered = number_rows(exports, ["batch_date", "master_id"], "company_id", max_id(stored, "company_id"))
+    buckets = [F.col("batch_date"), F.floor(F.col("master_id") / IDS_PER_BUCKET)]
+    numbered = number_rows(exports, ["batch_date", "master_id"], "company_id", buckets, max_id(stored, "company_id"))
     return numbered.select(
         "company_id",
         "batch_date",
@@ -342,7 +346,9 @@ def dim_topics_rows(dim_news: DataFrame, stored: DataFrame | None = None) -> Dat
     names = topic_entries(dim_news).where(F.col("topic_name").isNotNull()).select(
         *INPUT_ORDER, "topic_pos", "topic_name"
     )
-    new = insert_if_absent(names, ["topic_name"], [*INPUT_ORDER, "topic_pos"], "topic_id", stored)
+    new = insert_if_absent(
+        names, ["topic_name"], [*INPUT_ORDER, "topic_pos"], "topic_id", landed_file_buckets(), stored
+    )
     return new.select("topic_id", "topic_name")
 
 
@@ -401,12 +407,3 @@ def unmatched_news_mentions(dim_news: DataFrame, dim_companies: DataFrame) -> Da
         F.count(F.lit(1)).alias("mentions"),
         F.count_distinct("news_id").alias("articles"),
     )
-
-
-def link_by_title(entries: DataFrame, dim_news: DataFrame) -> DataFrame:
-    """Links each entry to every article with an exactly equal title, as a title-keyed
-    lookup of the article id does: k articles sharing a title give k * k links."""
-    matched = dim_news.select("title", F.col("src_file").alias("_m_file"), F.col("src_pos").alias("_m_pos"))
-    return entries.drop("src_file", "src_pos").join(matched, "title").withColumnRenamed(
-        "_m_file", "src_file"
-    ).withColumnRenamed("_m_pos", "src_pos")

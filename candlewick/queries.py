@@ -2,7 +2,7 @@
 
 Every function here takes a SparkSession and a folder holding market_hours.parquet,
 company_listings.parquet, ohlc_feed.parquet and news_feed.parquet, loads every landed
-record at once into empty tables (see FullLoad), and returns one table or report as a
+record at once into empty tables (see Warehouse), and returns one table or report as a
 lazy DataFrame. Stored, repeatable jobs over the same builders live in candlewick.jobs.
 """
 
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import distinct_records
 from candlewick.plans import insights, reports, warehouse
-from candlewick.plans.load import FullLoad
-from candlewick.plans.master import COMPANY_COLUMNS
+from candlewick.plans.load import Warehouse
+from candlewick.session import fresh_run_dir
 from candlewick.sources import landing
 
 
-def _load(spark: SparkSession, folder: str) -> FullLoad:
-    return FullLoad(landing.load_feeds(spark, folder))
+def _load(spark: SparkSession, folder: str, **options) -> Warehouse:
+    """A fresh all-at-once load of the folder's feeds, stored under the shared folder."""
+    return Warehouse(landing.load_feeds(spark, folder), fresh_run_dir(spark, "load"), **options)
 
 
 # ---------------------------------------------------------------- landing reads
@@ -68,32 +69,32 @@ def latest_market_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_regions(spark: SparkSession, folder: str) -> DataFrame:
     """The regions master table: first hours seen per region name."""
-    return _load(spark, folder).master.regions
+    return _load(spark, folder).regions
 
 
 def load_industries(spark: SparkSession, folder: str) -> DataFrame:
     """The industries master table: every (industry, sector) pair of the company pulls."""
-    return _load(spark, folder).master.industries
+    return _load(spark, folder).industries
 
 
 def load_sic_industries(spark: SparkSession, folder: str) -> DataFrame:
     """The SIC industries master table: a label pair keeps its first code."""
-    return _load(spark, folder).master.sic_industries
+    return _load(spark, folder).sic_industries
 
 
 def load_exchanges(spark: SparkSession, folder: str) -> DataFrame:
     """The exchanges master table with the region id of each exchange."""
-    return _load(spark, folder).master.exchanges
+    return _load(spark, folder).exchanges
 
 
 def load_companies(spark: SparkSession, folder: str) -> DataFrame:
     """The companies master table: first accepted row per (ticker, delisted flag)."""
-    return _load(spark, folder).master.companies.select(*COMPANY_COLUMNS)
+    return _load(spark, folder).companies
 
 
 def company_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Company records that pass cleaning but would break a master-table constraint."""
-    return _load(spark, folder).master.company_rejects.select("src_file", "src_pos", "ticker", "reason")
+    return _load(spark, folder).company_rejects.select("src_file", "src_pos", "ticker", "reason")
 
 
 def export_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +245,7 @@ def sector_performance(spark: SparkSession, folder: str, period: str = "month")
 
 def select_news_windows(spark: SparkSession, folder: str, cap: int = warehouse.NEWS_REQUEST_CAP) -> DataFrame:
     """Per crawl: the full-day response under the cap, else the two half-day responses."""
-    load = FullLoad(landing.load_feeds(spark, folder), news_cap=cap)
+    load = _load(spark, folder, news_cap=cap)
     return load.selected_news.select("src_file", "src_pos", "request_window", "url", "cap_reached")
 
 
@@ -271,22 +272,6 @@ def load_fact_news_companies(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder).fact_news_companies
 
 
-def fact_news_topics_by_title(spark: SparkSession, folder: str) -> DataFrame:
-    """Topic facts linked by title, as a title lookup of the article id would link them."""
-    load = _load(spark, folder)
-    return warehouse.link_by_title(load.news_topic_entries, load.dim_news).select(
-        "title", "topic_name", "relevance_score", "src_file", "src_pos"
-    )
-
-
-def fact_news_companies_by_title(spark: SparkSession, folder: str) -> DataFrame:
-    """Ticker facts linked by title, as a title lookup of the article id would link them."""
-    load = _load(spark, folder)
-    return warehouse.link_by_title(load.news_company_entries, load.dim_news).select(
-        "title", "ticker", "company_id", "relevance_score", "ticker_sentiment_score", "src_file", "src_pos"
-    )
-
-
 def unmatched_news_mentions(spark: SparkSession, folder: str) -> DataFrame:
     load = _load(spark, folder)
     return warehouse.unmatched_news_mentions(load.news, load.dim_companies)
@@ -327,11 +312,4 @@ def warehouse_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Key uniqueness and foreign-key violations, one count per rule."""
     load = _load(spark, folder)
-    m = load.master
-    master_tables = {
-        "regions": m.regions,
-        "exchanges": m.exchanges,
-        "companies": m.companies,
-        "sicindustries": m.sic_industries,
-    }
-    return reports.check_constraints(master_tables, load.warehouse_tables())
+    return reports.check_constraints(load.master_tables(), load.warehouse_tables())
