@@ -81,7 +81,7 @@ class Warehouse:
             screened = master.screened_companies(self.feeds.company_listings, self.exchanges, self.industries)
             return master.judge_companies(screened, self.sic_industries)
 
-        return self._table("_staging/companies", build)
+        return build()
 
     @property
     def companies_with_provenance(self) -> DataFrame:
@@ -113,7 +113,7 @@ class Warehouse:
                 self.companies_with_provenance, self.exchanges, self.regions, self.industries, self.sic_industries
             )
 
-        return self._table("exports", build, ["batch_date"])
+        return build()
 
     # ------------------------------------------------------------ warehouse: companies and dates
 

@@ -1,6 +1,8 @@
 """Master-data loads: regions, exchanges, industries, SIC industries and companies.
 
-Each builder takes landing records and, for a load into tables that already hold
+Builders that keep the first row per key read the landing rows as they are: copies of
+a delivered record are equal, so they collapse in the pick. Each builder takes landing
+records and, for a load into tables that already hold
 earlier batches, the stored table; it returns the rows to insert. Stored rows always
 win and are never updated, and new ids continue in input order (landed_at, src_file,
 src_pos), so loading batch by batch in landing order gives the same tables as loading
@@ -63,7 +65,7 @@ MAX_LENGTHS = {
 
 def region_rows(market_hours: DataFrame) -> DataFrame:
     """Cleaned (region, open, close) rows of market records, in input order."""
-    rows = distinct_records(market_hours).select(
+    rows = market_hours.select(
         *INPUT_ORDER,
         F.col("region").alias("region_name"),
         F.col("local_open").alias("region_local_open"),
@@ -85,7 +87,7 @@ def exchange_rows(market_hours: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per exchange name in each market's list, with the list position and the
     region id of the market's region. Lists are split after cleaning, so a trailing
     empty piece survives as a name."""
-    rows = distinct_records(market_hours).select(*INPUT_ORDER, "region", "primary_exchanges")
+    rows = market_hours.select(*INPUT_ORDER, "region", "primary_exchanges")
     rows = drop_incomplete(blanks_to_null(rows, ["region", "primary_exchanges"]), ["region", "primary_exchanges"])
     pieces = rows.select(
         *INPUT_ORDER,
@@ -112,7 +114,7 @@ def load_exchanges(market_hours: DataFrame, regions: DataFrame, stored: DataFram
 
 def industry_rows(company_listings: DataFrame) -> DataFrame:
     """Cleaned (industry, sector) pairs of every company record, whatever its exchange."""
-    rows = distinct_records(company_listings).select(
+    rows = company_listings.select(
         *INPUT_ORDER, F.col("industry").alias("industry_name"), F.col("sector").alias("industry_sector")
     )
     cols = ["industry_name", "industry_sector"]
@@ -134,7 +136,7 @@ def load_industries(company_listings: DataFrame, stored: DataFrame | None = None
 
 def sic_rows(company_listings: DataFrame) -> DataFrame:
     """Cleaned (code, industry, sector) rows of every company record."""
-    rows = distinct_records(company_listings).select(
+    rows = company_listings.select(
         *INPUT_ORDER,
         F.col("sic").alias("sic_id"),
         F.col("sicIndustry").alias("sic_industry"),
@@ -159,7 +161,7 @@ def screened_companies(company_listings: DataFrame, exchanges: DataFrame, indust
     """Company records that are complete after cleaning, listed in US dollars on NYSE or
     NASDAQ, and matched to an exchange and an industry; in company_ column names, with
     their provenance."""
-    rows = distinct_records(company_listings).select(
+    rows = company_listings.select(
         *INPUT_ORDER,
         batch_date_of(F.col("src_file")).alias("batch_date"),
         F.col("name").alias("company_name"),
@@ -214,10 +216,12 @@ def judge_companies(screened: DataFrame, sic_industries: DataFrame) -> DataFrame
 
 
 def company_rejects(judged: DataFrame) -> DataFrame:
-    """Rejected company records with their reason."""
-    return judged.where(F.col("reason").isNotNull()).select(
+    """Rejected company records with their reason, one row per record: copies of a
+    delivered record collapse here, after the screening has thinned the rows."""
+    rejected = judged.where(F.col("reason").isNotNull()).select(
         "src_file", "src_pos", F.col("company_ticket").alias("ticker"), "reason", "batch_date"
     )
+    return distinct_records(rejected)
 
 
 def load_companies(judged: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -226,8 +226,9 @@ def unmatched_candle_tickers(content: DataFrame, dim_companies: DataFrame) -> Da
 
 
 def news_rows(news_feed: DataFrame) -> DataFrame:
-    """Article records with their crawl, landing time and typed fields."""
-    return distinct_records(news_feed).select(
+    """Article records with their crawl, landing time and typed fields; copies of a
+    delivered record are still present (select_news_windows drops them)."""
+    return news_feed.select(
         "src_file",
         "src_pos",
         "landed_at",
@@ -241,29 +242,33 @@ def news_rows(news_feed: DataFrame) -> DataFrame:
 def select_news_windows(rows: DataFrame, cap: int = NEWS_REQUEST_CAP) -> DataFrame:
     """Keeps, per crawl, the full-day response when it holds fewer than cap records, else
     the two half-day responses; a crawl without a full-day response keeps everything.
-    cap_reached marks records of half-day files that themselves reached the cap."""
+    cap_reached marks records of half-day files that themselves reached the cap.
+
+    Rows are shuffled once, by crawl; the copy check, the file sizes and the crawl's
+    choice are windows within that partitioning. A crawl holds at most three capped
+    responses, so its partition stays small whatever the feed grows to."""
     window = F.col("request_window")
-    files = rows.groupBy("crawl", "src_file").agg(
-        F.count(F.lit(1)).alias("_file_records"),
-        F.count_if(window == "full").alias("_full_records"),
+    by_copy = Window.partitionBy("crawl", "src_file", "src_pos").orderBy("landed_at")
+    by_file = Window.partitionBy("crawl", "src_file")
+    by_crawl = Window.partitionBy("crawl")
+    records = (
+        rows.repartition("crawl")
+        .withColumn("_copy", F.row_number().over(by_copy))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
     )
-    crawls = files.groupBy("crawl").agg(
-        F.sum("_full_records").alias("_crawl_full"),
+    sized = records.withColumn("_file_records", F.count(F.lit(1)).over(by_file))
+    decided = sized.withColumn(
+        "_crawl_full", F.max(F.when(window == "full", F.col("_file_records"))).over(by_crawl)
     )
-    decisions = files.join(crawls, "crawl").select("src_file", "_file_records", "_crawl_full")
-    tagged = lookup_join(rows, decisions, "src_file")
     half = window.isin("am", "pm")
     keep = (
-        F.when(F.col("_crawl_full") == 0, F.lit(True))
+        F.when(F.col("_crawl_full").isNull(), F.lit(True))
         .when(F.col("_crawl_full") < cap, F.coalesce(window == "full", F.lit(False)))
         .otherwise(F.coalesce(half, F.lit(False)))
     )
     cap_reached = F.coalesce(half & (F.col("_file_records") >= cap), F.lit(False))
-    return (
-        tagged.where(keep)
-        .withColumn("cap_reached", cap_reached)
-        .drop("_file_records", "_crawl_full")
-    )
+    return decided.where(keep).withColumn("cap_reached", cap_reached).drop("_file_records", "_crawl_full")
 
 
 def news_reject_reason() -> F.Column:
