@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import distinct_records
-from candlewick.plans import insights, reports, warehouse
+from candlewick import schemas
+from candlewick.plans import insights, jobs, reports, warehouse
 from candlewick.plans.load import Warehouse
 from candlewick.session import fresh_run_dir
-from candlewick.sources import landing
+from candlewick.sources import lake, landing
 
 
 def _load(spark: SparkSession, folder: str, **options) -> Warehouse:
@@ -302,6 +303,68 @@ def topic_price_impact(spark: SparkSession, folder: str) -> DataFrame:
     return insights.topic_price_impact(load.fact_candles, load.news_company_entries, load.news_topic_entries)
 
 
+# ---------------------------------------------------------------- stored jobs
+
+
+def _store(spark: SparkSession, label: str) -> jobs.Store:
+    """A fresh stored pipeline under the shared folder."""
+    return jobs.Store(spark, fresh_run_dir(spark, label))
+
+
+def monthly_company_refresh(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
+    """The monthly master-data job run for every pull up to run_date (the latest pull when
+    none is given), in order, into a fresh store; returns the dim_companies versions of
+    run_date."""
+    feeds = landing.load_feeds(spark, folder)
+    store = _store(spark, "monthly")
+    dates = jobs.pull_dates(feeds)
+    last = jobs._date(run_date) if run_date else (dates[-1] if dates else None)
+    out = store.require(jobs.WAREHOUSE, "dim_companies").limit(0)
+    for day in dates:
+        if last is not None and day <= last:
+            out = jobs.monthly_company_refresh(store, feeds, day)
+    return out
+
+
+def _store_with_companies(spark: SparkSession, folder: str, label: str) -> tuple[jobs.Store, landing.Feeds]:
+    """A fresh store whose dim_companies holds every pull's versions."""
+    feeds = landing.load_feeds(spark, folder)
+    store = _store(spark, label)
+    lake.append_rows(
+        Warehouse(feeds, store.path("_all_at_once")).dim_companies, store.path(jobs.WAREHOUSE, "dim_companies")
+    )
+    return store, feeds
+
+
+def daily_candle_load(spark: SparkSession, folder: str, batch_date: str | None = None) -> DataFrame:
+    """The daily candle job for batch_date, or for every landed date in one pass when none
+    is given; returns the fact_candles rows of the dates loaded."""
+    store, feeds = _store_with_companies(spark, folder, "candles")
+    if batch_date:
+        return jobs.daily_candle_load(store, feeds, batch_date)
+    jobs.load_candle_dates(store, feeds.ohlc_feed)
+    return store.require(jobs.WAREHOUSE, "fact_candles").select(*warehouse.FACT_CANDLE_COLUMNS)
+
+
+def daily_news_load(spark: SparkSession, folder: str, batch_date: str | None = None) -> DataFrame:
+    """The daily news job for batch_date, or for every landed date in one pass when none is
+    given; returns the dim_news rows of the dates loaded."""
+    store, feeds = _store_with_companies(spark, folder, "news")
+    if batch_date:
+        return jobs.daily_news_load(store, feeds, batch_date)
+    jobs.load_news_dates(store, feeds.news_feed)
+    return store.require(jobs.WAREHOUSE, "dim_news").select(*warehouse.DIM_NEWS_COLUMNS)
+
+
+def publish_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies the four feeds into a fresh Parquet lake and lists, per dataset and batch
+    date, the records and landed files written."""
+    feeds = landing.load_feeds(spark, folder)
+    store = _store(spark, "lake")
+    jobs.publish_to_lake(store, feeds)
+    return lake.lake_summary(spark, store.path("lake"), schemas.LAKE_DATASETS)
+
+
 # ---------------------------------------------------------------- whole warehouse
 
 
