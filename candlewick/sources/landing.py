@@ -46,6 +46,75 @@ def load_feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(**{name: read_feed(spark, f"{folder}/{name}.parquet", name) for name in schemas.FEEDS})
 
 
+# The key holding the record array in each feed's response; the company response is a
+# bare array, and a bare array is accepted for every feed.
+RESPONSE_KEYS = {
+    "market_hours": "markets",
+    "company_listings": None,
+    "ohlc_feed": "results",
+    "news_feed": "feed",
+}
+
+# Short keys of a daily candle record and the landing columns they fill. "T" (ticker)
+# and "t" (time) differ only by case, so records are read as maps with exact keys.
+CANDLE_KEYS = {
+    "T": ("ticker", "string"),
+    "t": ("session_ms", "long"),
+    "o": ("open_price", "double"),
+    "h": ("high_price", "double"),
+    "l": ("low_price", "double"),
+    "c": ("close_price", "double"),
+    "v": ("volume", "double"),
+    "vw": ("vwap", "double"),
+    "n": ("trade_count", "long"),
+    "otc": ("otc", "boolean"),
+}
+
+# News request windows by landed file name: the times of day of time_from and time_to.
+NEWS_FILE_WINDOWS = {"full": ("0000", "2359"), "am": ("0000", "1200"), "pm": ("1201", "2359")}
+
+
+def _payload_fields(feed: str) -> list:
+    landing_cols = {"src_file", "src_pos", "landed_at"}
+    return [f for f in schemas.FEEDS[feed].fields if f.name not in landing_cols]
+
+
+def read_landed_json(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Landed JSON responses as a landing table: one row per record, with src_file (the
+    file), src_pos (the record's position in its array) and landed_at (the file's
+    modification time). A response is a bare array or an object holding the array under
+    the feed's key; a response without that key gives no rows. Each file is one
+    response, read whole by one task and bounded by the request cap."""
+    use_utc(spark)
+    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.trim(F.col("value")).alias("text"),
+    )
+    key = RESPONSE_KEYS[feed]
+    records = F.when(F.col("text").startswith("["), F.from_json("text", "array<string>"))
+    if key is not None:
+        records = records.otherwise(F.from_json("text", f"struct<{key}: array<string>>")[key])
+    rows = files.select("src_file", "landed_at", F.posexplode(records).alias("src_pos", "record"))
+    if feed == "ohlc_feed":
+        record = F.from_json("record", "map<string,string>")
+        payload = [record[k].try_cast(t).alias(name) for k, (name, t) in CANDLE_KEYS.items()]
+    else:
+        fields = [f for f in _payload_fields(feed) if f.name not in ("time_from", "time_to")]
+        parsed = F.from_json("record", schemas.StructType(fields))
+        payload = [parsed[f.name].alias(f.name) for f in fields]
+        if feed == "news_feed":
+            name = F.regexp_extract("src_file", r"/([a-z]+)\.json$", 1)
+            day = F.date_format(batch_date_of(F.col("src_file")), "yyyyMMdd")
+            start, end = F.lit(None).cast("string"), F.lit(None).cast("string")
+            for window, (a, b) in NEWS_FILE_WINDOWS.items():
+                start = F.when(name == window, F.concat(day, F.lit("T" + a))).otherwise(start)
+                end = F.when(name == window, F.concat(day, F.lit("T" + b))).otherwise(end)
+            payload = [start.alias("time_from"), end.alias("time_to"), *payload]
+    out = rows.select("src_file", F.col("src_pos").cast("int").alias("src_pos"), "landed_at", *payload)
+    return out.select(*schemas.FEEDS[feed].fieldNames())
+
+
 def read_markets(market_hours: DataFrame) -> DataFrame:
     """Market-status records with the exchange list split on comma-space."""
     return distinct_records(market_hours).select(
