@@ -114,14 +114,15 @@ def first_come_pairs(
     its right key belongs to a row kept before (or to a stored row).
 
     This is the greedy first-come matching between left and right keys, computed in
-    rounds instead of a row-by-row walk. Each round marks as kept every undecided pair
-    that comes first among the undecided pairs of its left key and of its right key (the
-    greedy walk keeps exactly those: every earlier pair at either key is already decided
-    and none of them was kept), then marks as dropped the undecided pairs sharing a key
-    with a kept one. Every round decides at least the earliest undecided pair, so the
-    loop ends; in practice it takes as many rounds as the longest chain of pairs that
-    displace each other. A round is four window passes over the distinct pairs, each
-    partitioned by one key, so no task holds more than one key's pairs.
+    rounds instead of a row-by-row walk. A round is one window pass partitioned by the
+    left key and one partitioned by the right key, over the distinct pairs, so no task
+    holds more than one key's pairs. In a round, an undecided pair sharing a key with a
+    kept pair is dropped, and an undecided pair that is not dropped and comes first
+    among the undecided pairs of both its keys is kept. The greedy walk keeps exactly
+    such a pair: every earlier pair at either of its keys is decided, and none was kept.
+    A minimum taken over pairs that this same round drops is only too early, never
+    wrong, so at worst a choice waits a round. Every round decides at least one pair,
+    and in practice the rounds number the longest chain of pairs displacing each other.
     Returns the kept rows (left, right and order columns), one per left key.
     """
     left, right, order_cols = list(left), list(right), list(order_cols)
@@ -130,20 +131,27 @@ def first_come_pairs(
         edges = edges.join(stored.select(*left), left, "left_anti").join(stored.select(*right), right, "left_anti")
     by_left, by_right = Window.partitionBy(*left), Window.partitionBy(*right)
     kept, order = F.col("_kept"), F.struct(*order_cols)
+    undecided_order = F.when(kept.isNull(), order)
     state = edges.withColumn("_kept", F.lit(None).cast("boolean"))
     previous: DataFrame | None = None
     rounds = 0
     while True:
         rounds += 1
-        undecided_order = F.when(kept.isNull(), order)
-        chosen = (
-            kept.isNull()
-            & (order == F.min(undecided_order).over(by_left))
-            & (order == F.min(undecided_order).over(by_right))
+        step = state.select(
+            "*",
+            F.max(F.when(kept, 1)).over(by_left).alias("_taken_left"),
+            F.min(undecided_order).over(by_left).alias("_first_left"),
+        ).select(
+            "*",
+            F.max(F.when(kept, 1)).over(by_right).alias("_taken_right"),
+            F.min(undecided_order).over(by_right).alias("_first_right"),
         )
-        step = state.withColumn("_kept", F.when(chosen, F.lit(True)).otherwise(kept))
-        taken = F.max(F.when(kept, 1)).over(by_left).isNotNull() | F.max(F.when(kept, 1)).over(by_right).isNotNull()
-        step = step.withColumn("_kept", F.when(kept.isNull() & taken, F.lit(False)).otherwise(kept))
+        taken = F.col("_taken_left").isNotNull() | F.col("_taken_right").isNotNull()
+        first = (order == F.col("_first_left")) & (order == F.col("_first_right"))
+        decided = (
+            F.when(kept.isNotNull(), kept).when(taken, F.lit(False)).when(first, F.lit(True))
+        )
+        step = step.withColumn("_kept", decided).drop("_taken_left", "_first_left", "_taken_right", "_first_right")
         if rounds % ROUNDS_PER_CHECKPOINT == 0:
             shared_dir(rows.sparkSession)
             step = step.checkpoint(eager=True)
