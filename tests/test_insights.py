@@ -185,3 +185,48 @@ def test_topic_price_impact(load, series):
         a, b = np.array(ps).T
         expected = None if len(ps) < 2 or a.std() == 0 or b.std() == 0 else float(np.corrcoef(a, b)[0, 1])
         assert got[topic].pairs == len(ps) and close(got[topic].correlation, expected, 1e-6)
+
+
+def bars(series, period):
+    s = series.copy()
+    d = pd.to_datetime(s["trade_date"])
+    if period == "week":
+        s["p"] = (d - pd.to_timedelta(d.dt.weekday, unit="D")).dt.date
+    else:
+        s["p"] = d.dt.to_period("M").dt.start_time.dt.date
+    grouped = s.groupby(["ticker", "p"])
+    return grouped.agg(open=("open", "first"), close=("close", "last"), volume=("volume", "sum")).reset_index()
+
+
+@pytest.mark.parametrize("period", ["week", "month"])
+def test_weekly_price_trend(load, series, period):
+    got = {(r.ticker, r.period_start): r for r in insights.weekly_price_trend(load.fact_candles, period).collect()}
+    b = bars(series, period)
+    assert len(got) == len(b)
+    for ticker, g in b.groupby("ticker"):
+        closes = g["close"].tolist()
+        for i, p in enumerate(g["p"]):
+            r = got[(ticker, p)]
+            assert close(r.period_return, ret(closes[i], closes[i - 1] if i else None))
+            assert close(r.sma_short, np.mean(closes[max(0, i - 4) : i + 1]))
+            assert close(r.sma_long, np.mean(closes[max(0, i - 19) : i + 1]))
+
+
+def test_sector_performance(load, series):
+    got = {(r.period_start, r.sector): r for r in insights.sector_performance(load.fact_candles, load.current_companies).collect()}
+    b = bars(series, "month")
+    sectors = load.current_companies.select("company_ticket", "company_industry_sector").toPandas()
+    b = b.merge(sectors, left_on="ticker", right_on="company_ticket")
+    b["r"] = [ret(c, o) for c, o in zip(b["close"], b["open"])]
+    expected = {}
+    for (p, sector), g in b.groupby(["p", "company_industry_sector"], dropna=False):
+        rs = [x for x in g["r"] if x is not None and not (isinstance(x, float) and math.isnan(x))]
+        expected[(p, None if isinstance(sector, float) else sector)] = (len(rs), np.mean(rs) if rs else None, g["volume"].sum())
+    assert set(got) == set(expected)
+    for key, (members, mean, volume) in expected.items():
+        assert got[key].members == members and got[key].total_volume == volume
+        assert close(got[key].mean_return, mean)
+    for p in {k[0] for k in expected}:
+        ranked = sorted((r for k, r in got.items() if k[0] == p and r.mean_return is not None), key=lambda r: -r.mean_return)
+        assert [r.rank for r in ranked] == sorted(r.rank for r in ranked)
+        assert ranked[0].rank == 1 if ranked else True
