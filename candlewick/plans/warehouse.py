@@ -244,19 +244,15 @@ def select_news_windows(rows: DataFrame, cap: int = NEWS_REQUEST_CAP) -> DataFra
     the two half-day responses; a crawl without a full-day response keeps everything.
     cap_reached marks records of half-day files that themselves reached the cap.
 
-    Rows are shuffled once, by crawl; the copy check, the file sizes and the crawl's
-    choice are windows within that partitioning. A crawl holds at most three capped
-    responses, so its partition stays small whatever the feed grows to."""
+    Copies of a delivered record collapse first, in an aggregation that drops them on
+    the map side, so even a record delivered a great many times costs one row after the
+    first shuffle. The records are then shuffled once by crawl; the file sizes and the
+    crawl's choice are windows within that partitioning. A crawl holds at most three
+    capped responses, so its partition stays small whatever the feed grows to."""
     window = F.col("request_window")
-    by_copy = Window.partitionBy("crawl", "src_file", "src_pos").orderBy("landed_at")
     by_file = Window.partitionBy("crawl", "src_file")
     by_crawl = Window.partitionBy("crawl")
-    records = (
-        rows.repartition("crawl")
-        .withColumn("_copy", F.row_number().over(by_copy))
-        .where(F.col("_copy") == 1)
-        .drop("_copy")
-    )
+    records = rows.dropDuplicates(["src_file", "src_pos"]).repartition("crawl")
     sized = records.withColumn("_file_records", F.count(F.lit(1)).over(by_file))
     decided = sized.withColumn(
         "_crawl_full", F.max(F.when(window == "full", F.col("_file_records"))).over(by_crawl)
