@@ -19,9 +19,27 @@ from candlewick.session import fresh_run_dir
 from candlewick.sources import lake, landing
 
 
+# All-at-once loads of this process, by session, landing folder, the landing files'
+# fingerprint and load options.
+_LOADS: dict[tuple, Warehouse] = {}
+
+
 def _load(spark: SparkSession, folder: str, **options) -> Warehouse:
-    """A fresh all-at-once load of the folder's feeds, stored under the shared folder."""
-    return Warehouse(landing.load_feeds(spark, folder), fresh_run_dir(spark, "load"), **options)
+    """The all-at-once load of the folder's feeds, stored under the shared folder.
+
+    Queries over the same landing files share one stored load: its tables are written
+    once, when a query first needs them, and later queries read them. The landing
+    files' fingerprint (paths, sizes and modification times, from a metadata listing)
+    is part of the key, so changed or newly landed files get a fresh load."""
+    key = (
+        spark.sparkContext.applicationId,
+        folder.rstrip("/"),
+        landing.fingerprint(spark, folder),
+        tuple(sorted(options.items())),
+    )
+    if key not in _LOADS:
+        _LOADS[key] = Warehouse(landing.load_feeds(spark, folder), fresh_run_dir(spark, "load"), **options)
+    return _LOADS[key]
 
 
 # ---------------------------------------------------------------- landing reads
@@ -330,9 +348,7 @@ def _store_with_companies(spark: SparkSession, folder: str, label: str) -> tuple
     """A fresh store whose dim_companies holds every pull's versions."""
     feeds = landing.load_feeds(spark, folder)
     store = _store(spark, label)
-    lake.append_rows(
-        Warehouse(feeds, store.path("_all_at_once")).dim_companies, store.path(jobs.WAREHOUSE, "dim_companies")
-    )
+    lake.append_rows(_load(spark, folder).dim_companies, store.path(jobs.WAREHOUSE, "dim_companies"))
     return store, feeds
 
 

@@ -115,6 +115,24 @@ def read_landed_json(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return out.select(*schemas.FEEDS[feed].fieldNames())
 
 
+def fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """(path, size, modification time) of every file of the four landing tables, from a
+    listing of file metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in schemas.FEEDS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def read_markets(market_hours: DataFrame) -> DataFrame:
     """Market-status records with the exchange list split on comma-space."""
     return distinct_records(market_hours).select(
