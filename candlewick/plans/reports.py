@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import round_half_up_long
 from candlewick.functions.text import country_from_location
+from candlewick.functions.time import batch_date_of
 from candlewick.operators.joins import lookup_join
 from candlewick.operators.quality import fk_violations, rule_counts, unique_violations
 
@@ -199,3 +200,119 @@ def check_constraints(master: Mapping[str, DataFrame], tables: Mapping[str, Data
             ),
         ]
     )
+
+
+def late_files(feeds: Mapping[str, DataFrame], datasets: Mapping[str, str]) -> DataFrame:
+    """Landed files that arrived after the day following their batch date, per feed:
+    dataset, src_file, batch_date, landed_date, days_late (landed date minus batch date)
+    and records (distinct records in the file)."""
+    out = None
+    for feed, dataset in datasets.items():
+        files = feeds[feed].groupBy("src_file").agg(
+            F.max("landed_at").alias("landed_at"), F.count_distinct("src_pos").alias("records")
+        )
+        batch = batch_date_of(F.col("src_file"))
+        rows = files.select(
+            F.lit(dataset).alias("dataset"),
+            "src_file",
+            batch.alias("batch_date"),
+            F.to_date("landed_at").alias("landed_date"),
+            F.datediff(F.to_date("landed_at"), batch).alias("days_late"),
+            "records",
+        ).where(F.col("days_late") > 1)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def ticker_session_gaps(fact_candles: DataFrame) -> DataFrame:
+    """Per ticker, the trading sessions it misses between its first and last candle.
+
+    The session calendar is every date with a candle of any ticker, numbered in order;
+    a ticker's span is the difference of the calendar numbers of its first and last
+    dates, so no ticker is ever paired with the calendar's dates. Columns: ticker,
+    first_date, last_date, sessions (dates with a candle), span (calendar sessions from
+    first to last date) and missing = span - sessions."""
+    dates = fact_candles.select(F.to_date("time_stamp").alias("trade_date"))
+    calendar = dates.distinct().select(
+        "trade_date", F.row_number().over(Window.orderBy("trade_date")).alias("session_no")
+    )
+    per_ticker = fact_candles.groupBy("ticker").agg(
+        F.min(F.to_date("time_stamp")).alias("first_date"),
+        F.max(F.to_date("time_stamp")).alias("last_date"),
+        F.count_distinct(F.to_date("time_stamp")).alias("sessions"),
+    )
+    first = calendar.select(F.col("trade_date").alias("first_date"), F.col("session_no").alias("_first_no"))
+    last = calendar.select(F.col("trade_date").alias("last_date"), F.col("session_no").alias("_last_no"))
+    spanned = lookup_join(lookup_join(per_ticker, first, "first_date"), last, "last_date")
+    span = (F.col("_last_no") - F.col("_first_no") + 1).cast("long")
+    return spanned.select(
+        "ticker", "first_date", "last_date", "sessions", span.alias("span"), (span - F.col("sessions")).alias("missing")
+    )
+
+
+LISTING_CHANGES = ("appeared", "vanished", "renamed", "delisted", "relisted")
+
+
+def company_pull_changes(companies: DataFrame) -> DataFrame:
+    """How each pull's listing differs from the pull before it, per ticker.
+
+    companies are read_companies rows. A ticker's state in a pull is its name (from its
+    first record in file order) and whether any of its records is listed (not
+    delisted). Changes against the previous pull: appeared, vanished (in the previous
+    pull, not in this one), renamed, delisted (listed before, only delisted now) and
+    relisted. Each ticker's pulls are compared with a window over that ticker's pulls
+    and the pull calendar (one row per pull), never across tickers."""
+    firsts = companies.groupBy("batch_date", "ticker").agg(
+        F.min(F.struct("src_file", "src_pos", "name"))["name"].alias("name"),
+        F.max(F.coalesce(~F.col("is_delisted"), F.lit(False))).alias("listed"),
+    )
+    firsts = firsts.where(F.col("ticker").isNotNull() & F.col("batch_date").isNotNull())
+    pulls = companies.select("batch_date").where(F.col("batch_date").isNotNull()).distinct()
+    pulls = pulls.select(
+        "batch_date",
+        F.lag("batch_date").over(Window.orderBy("batch_date")).alias("previous_pull"),
+        F.lead("batch_date").over(Window.orderBy("batch_date")).alias("next_pull"),
+    )
+    w = Window.partitionBy("ticker").orderBy("batch_date")
+    seen = lookup_join(firsts, pulls, "batch_date").select(
+        "ticker",
+        "batch_date",
+        "name",
+        "listed",
+        "previous_pull",
+        "next_pull",
+        F.lag("batch_date").over(w).alias("_prev_seen"),
+        F.lag("name").over(w).alias("_prev_name"),
+        F.lag("listed").over(w).alias("_prev_listed"),
+        F.lead("batch_date").over(w).alias("_next_seen"),
+    )
+    continued = F.col("_prev_seen").isNotNull() & (F.col("_prev_seen") == F.col("previous_pull"))
+    change_rows = [
+        seen.where(F.col("previous_pull").isNotNull() & ~F.coalesce(continued, F.lit(False))).select(
+            "batch_date", "ticker", F.lit("appeared").alias("change"), F.lit(None).cast("string").alias("old_name"),
+            F.col("name").alias("new_name"),
+        ),
+        seen.where(continued & ~F.col("_prev_name").eqNullSafe(F.col("name"))).select(
+            "batch_date", "ticker", F.lit("renamed").alias("change"), F.col("_prev_name").alias("old_name"),
+            F.col("name").alias("new_name"),
+        ),
+        seen.where(continued & F.col("_prev_listed") & ~F.col("listed")).select(
+            "batch_date", "ticker", F.lit("delisted").alias("change"), F.col("_prev_name").alias("old_name"),
+            F.col("name").alias("new_name"),
+        ),
+        seen.where(continued & ~F.col("_prev_listed") & F.col("listed")).select(
+            "batch_date", "ticker", F.lit("relisted").alias("change"), F.col("_prev_name").alias("old_name"),
+            F.col("name").alias("new_name"),
+        ),
+        seen.where(
+            F.col("next_pull").isNotNull()
+            & (F.col("_next_seen").isNull() | (F.col("_next_seen") != F.col("next_pull")))
+        ).select(
+            F.col("next_pull").alias("batch_date"), "ticker", F.lit("vanished").alias("change"),
+            F.col("name").alias("old_name"), F.lit(None).cast("string").alias("new_name"),
+        ),
+    ]
+    out = change_rows[0]
+    for rows in change_rows[1:]:
+        out = out.unionByName(rows)
+    return out

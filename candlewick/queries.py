@@ -321,6 +321,25 @@ def topic_price_impact(spark: SparkSession, folder: str) -> DataFrame:
     return insights.topic_price_impact(load.fact_candles, load.news_company_entries, load.news_topic_entries)
 
 
+# ---------------------------------------------------------------- feed health and listing changes
+
+
+def late_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files of every feed that arrived more than a day after their batch date."""
+    feeds = landing.load_feeds(spark, folder)
+    return reports.late_files({f: getattr(feeds, f) for f in schemas.FEEDS}, schemas.LAKE_DATASETS)
+
+
+def ticker_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, the trading sessions it misses between its first and last candle."""
+    return reports.ticker_session_gaps(_load(spark, folder).fact_candles)
+
+
+def company_pull_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each monthly company pull differs from the one before it, per ticker."""
+    return reports.company_pull_changes(landing.read_companies(landing.load_feeds(spark, folder).company_listings))
+
+
 # ---------------------------------------------------------------- stored jobs
 
 
