@@ -31,6 +31,12 @@ def count_per(df: DataFrame, key: Column, name: str, count_name: str) -> DataFra
     return df.groupBy(key.alias(name)).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def most_first(counts: DataFrame, name: str, count_name: str) -> DataFrame:
+    """A count report in presentation order: largest count first, ties by value, null last.
+    The sort runs over one row per group."""
+    return counts.orderBy(F.col(count_name).desc(), F.col(name).asc_nulls_last())
+
+
 def companies_by_exchange(current: DataFrame) -> DataFrame:
     return count_per(current, F.col("company_exchange_name"), "exchange_name", "companies")
 
@@ -40,28 +46,31 @@ def companies_by_delisted(current: DataFrame) -> DataFrame:
 
 
 def companies_by_country(current: DataFrame) -> DataFrame:
-    return count_per(current, country_from_location(F.col("company_location")), "country", "companies")
+    counts = count_per(current, country_from_location(F.col("company_location")), "country", "companies")
+    return most_first(counts, "country", "companies")
 
 
 def companies_by_sector(current: DataFrame) -> DataFrame:
-    return count_per(current, F.col("company_industry_sector"), "sector", "companies")
+    return most_first(count_per(current, F.col("company_industry_sector"), "sector", "companies"), "sector", "companies")
 
 
 def companies_by_sic_sector(current: DataFrame) -> DataFrame:
-    return count_per(current, F.col("company_sic_sector"), "sic_sector", "companies")
+    counts = count_per(current, F.col("company_sic_sector"), "sic_sector", "companies")
+    return most_first(counts, "sic_sector", "companies")
 
 
 def companies_by_category(current: DataFrame) -> DataFrame:
-    return count_per(current, F.col("company_category"), "category", "companies")
+    return most_first(count_per(current, F.col("company_category"), "category", "companies"), "category", "companies")
 
 
 def daily_market_activity(fact_candles: DataFrame) -> DataFrame:
     """Per UTC trading date: total volume, total trades and the number of OTC rows."""
-    return fact_candles.groupBy(F.to_date("time_stamp").alias("trade_date")).agg(
+    totals = fact_candles.groupBy(F.to_date("time_stamp").alias("trade_date")).agg(
         F.sum("volume").cast("long").alias("total_volume"),
         F.sum("trades").cast("long").alias("total_trades"),
         F.count_if(F.col("is_otc")).cast("long").alias("otc_rows"),
     )
+    return totals.orderBy("trade_date")
 
 
 def candles_with_current_company(fact_candles: DataFrame, current: DataFrame) -> DataFrame:
@@ -104,7 +113,7 @@ def ranked_average_volume(candles: DataFrame, group_col: str, name: str) -> Data
         round_half_up_long(F.avg("volume")).alias("avg_volume")
     )
     order = Window.orderBy(F.col("avg_volume").desc(), F.col(name).asc_nulls_last())
-    return means.withColumn("rank", F.row_number().over(order))
+    return means.withColumn("rank", F.row_number().over(order)).orderBy("rank")
 
 
 def avg_volume_by_sector(candles: DataFrame) -> DataFrame:
@@ -129,15 +138,15 @@ def top_companies_by_volume(candles: DataFrame, k: int = 10) -> DataFrame:
         "company_name",
         "total_volume",
         "total_trades",
-    )
+    ).orderBy("rank")
 
 
 def news_by_source(dim_news: DataFrame) -> DataFrame:
-    return count_per(dim_news, F.col("source"), "source", "articles")
+    return most_first(count_per(dim_news, F.col("source"), "source", "articles"), "source", "articles")
 
 
 def news_by_hour(dim_news: DataFrame) -> DataFrame:
-    return count_per(dim_news, F.hour("published_at"), "hour", "articles")
+    return count_per(dim_news, F.hour("published_at"), "hour", "articles").orderBy("hour")
 
 
 def distinct_topics(topic_entries: DataFrame) -> DataFrame:

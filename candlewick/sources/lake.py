@@ -65,6 +65,12 @@ def write_staging_snapshot(df: DataFrame, path: str) -> None:
     )
 
 
+def read_staging_snapshot(spark: SparkSession, path: str, schema, batch_date=None) -> DataFrame:
+    """A JSON Lines staging snapshot read back with its schema, one date or all of them."""
+    df = spark.read.schema(StructType([*schema.fields, StructField("batch_date", DateType(), True)])).json(path)
+    return df if batch_date is None else df.where(F.col("batch_date") == F.lit(batch_date).cast("date"))
+
+
 def with_batch_date(feed: DataFrame) -> DataFrame:
     """Landing rows with the batch date named by their file's dated folder."""
     return feed.withColumn("batch_date", batch_date_of(F.col("src_file")))

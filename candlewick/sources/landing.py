@@ -115,6 +115,29 @@ def read_landed_json(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return out.select(*schemas.FEEDS[feed].fieldNames())
 
 
+def latest_landed_file(spark: SparkSession, folder: str, name_glob: str = "*.json") -> DataFrame:
+    """The most recently modified landed file under folder whose name matches name_glob
+    (ties: the greatest path), as one row (path, modificationTime); no row when none
+    matches. Only file metadata is read."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", name_glob)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "modificationTime")
+    )
+    return files.orderBy(F.col("modificationTime").desc(), F.col("path").desc()).limit(1)
+
+
+def read_latest_landed_json(spark: SparkSession, folder: str, feed: str, name_glob: str = "*.json") -> DataFrame:
+    """The records of the most recently landed response under folder, as a landing table;
+    no rows when the folder holds no matching file."""
+    latest = latest_landed_file(spark, folder, name_glob).collect()
+    if not latest:
+        return spark.createDataFrame([], schemas.FEEDS[feed])
+    return read_landed_json(spark, latest[0].path, feed)
+
+
 def fingerprint(spark: SparkSession, folder: str) -> tuple:
     """(path, size, modification time) of every file of the four landing tables, from a
     listing of file metadata only."""

@@ -52,3 +52,34 @@ def test_news_windows_come_from_the_file_name(spark, tmp_path):
     row = read_landed_json(spark, str(tmp_path / "news"), "news_feed").collect()[0]
     assert (row.time_from, row.time_to) == ("20250620T0000", "20250620T1200")
     assert row.topics[0].topic == "Earnings" and row.ticker_sentiment[0].relevance_score == "0.9"
+
+
+def test_latest_landed_file_is_read(spark, tmp_path):
+    import os
+
+    # made-up market responses for the test
+    older = tmp_path / "markets/2025_06_24/000/markets.json"
+    newer = tmp_path / "markets/2025_07_01/000/markets.json"
+    write(older, {"markets": [{"region": "Old"}]})
+    write(newer, {"markets": [{"region": "New"}, {"region": "Newer"}]})
+    os.utime(older, (1_750_000_000, 1_750_000_000))
+    os.utime(newer, (1_751_000_000, 1_751_000_000))
+    from candlewick.sources.landing import read_latest_landed_json
+
+    rows = read_latest_landed_json(spark, str(tmp_path / "markets"), "market_hours").collect()
+    assert sorted(r.region for r in rows) == ["New", "Newer"]
+    assert read_latest_landed_json(spark, str(tmp_path / "markets"), "market_hours", "*.csv").count() == 0
+
+
+def test_staging_snapshot_round_trip(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from candlewick.sources.lake import read_staging_snapshot, write_staging_snapshot
+
+    # made-up cleaned rows for the test
+    rows = spark.createDataFrame([("Example", None, "09:30")], "region_name string, region_local_open string, region_local_close string")
+    write_staging_snapshot(rows.withColumn("batch_date", F.lit("2025-07-01").cast("date")), str(tmp_path / "regions"))
+    text = next((tmp_path / "regions").glob("batch_date=2025-07-01/*.json")).read_text()
+    assert '"region_local_open":null' in text
+    back = read_staging_snapshot(spark, str(tmp_path / "regions"), rows.schema, "2025-07-01").collect()
+    assert [(r.region_name, r.region_local_open, r.region_local_close) for r in back] == [("Example", None, "09:30")]
