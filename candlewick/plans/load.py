@@ -4,12 +4,15 @@ Warehouse writes each table it builds to Parquet under its root folder and hands
 the stored table, read back with its schema. So every table is computed once, a
 report's plan starts from stored tables rather than from a tree that re-derives each
 dependency, and lineage stops at each table. Tables are built on first use, so a
-report only builds the tables it reads.
+report only builds the tables it reads; tables that do not depend on each other are
+built at the same time, as concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,16 +48,27 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.news_cap = news_cap
         self._tables: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     @property
     def spark(self) -> SparkSession:
         return self.feeds.spark
 
     def _table(self, name: str, build, partition_by: Sequence[str] = ()) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = store_table(build(), f"{self.root}/{name}", partition_by)
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._tables:
+                self._tables[name] = store_table(build(), f"{self.root}/{name}", partition_by)
         return self._tables[name]
 
+    def prefetch(self, *names: str) -> None:
+        """Builds the named tables (properties) concurrently, each as its own Spark jobs."""
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            for future in [pool.submit(getattr, self, name) for name in names]:
+                future.result()
+
     # ------------------------------------------------------------ master data
 
     @property
@@ -78,6 +92,7 @@ class Warehouse:
         """Screened company rows with their reject reason (null when accepted)."""
 
         def build() -> DataFrame:
+            self.prefetch("exchanges", "industries", "sic_industries")
             screened = master.screened_companies(self.feeds.company_listings, self.exchanges, self.industries)
             return master.judge_companies(screened, self.sic_industries)
 
@@ -96,6 +111,7 @@ class Warehouse:
         return self._table("company_rejects", lambda: master.company_rejects(self.judged_companies))
 
     def master_tables(self) -> dict[str, DataFrame]:
+        self.prefetch("companies_with_provenance")
         return {
             "regions": self.regions,
             "exchanges": self.exchanges,
@@ -200,6 +216,8 @@ class Warehouse:
         return warehouse.fact_news_company_rows(self.news_company_entries)
 
     def warehouse_tables(self) -> dict[str, DataFrame]:
+        self.prefetch("dim_time", "dim_companies", "news")
+        self.prefetch("dim_topics", "fact_candles", "news_company_entries")
         return {
             "dim_time": self.dim_time,
             "dim_companies": self.dim_companies,
