@@ -14,9 +14,10 @@ from candlewick.plans.load import Warehouse
 from candlewick.sources import landing
 
 
-@pytest.fixture(scope="module")
-def load(spark, small_folder, tmp_path_factory):
-    return Warehouse(landing.load_feeds(spark, small_folder), str(tmp_path_factory.mktemp("insights")))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def load(request, spark, small_folder, odd_folder, tmp_path_factory):
+    folder = small_folder if request.param == "sf0.01" else odd_folder
+    return Warehouse(landing.load_feeds(spark, folder), str(tmp_path_factory.mktemp("insights")))
 
 
 @pytest.fixture(scope="module")
