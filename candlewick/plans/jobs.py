@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import schemas
@@ -83,7 +83,10 @@ def _date(value: str | dt.date) -> dt.date:
 
 
 def _dated(df: DataFrame, day: dt.date) -> DataFrame:
-    return df.where(batch_date_of(F.col("src_file")) == F.lit(day))
+    """Rows of one batch date. The folder test is a plain substring match that the scan
+    can use to skip row groups; the batch date test then decides exactly."""
+    folder = f"/{day:%Y_%m_%d}/"
+    return df.where(F.col("src_file").contains(folder) & (batch_date_of(F.col("src_file")) == F.lit(day)))
 
 
 # ---------------------------------------------------------------- declaring tables
@@ -140,7 +143,8 @@ def monthly_company_refresh(store: Store, feeds: Feeds, run_date: str | dt.date)
     file, and appends them to dim_companies as versions of run_date. Returns those
     versions. Rerunning a date changes no table."""
     day = _date(run_date)
-    markets = feeds.market_hours.where(F.to_date("landed_at") <= F.lit(day))
+    landed_by = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+    markets = feeds.market_hours.where(F.col("landed_at") < F.lit(landed_by))
     pull = _dated(feeds.company_listings, day)
 
     _snapshot(store, "regions", master.region_rows(markets), day)
@@ -154,8 +158,15 @@ def monthly_company_refresh(store: Store, feeds: Feeds, run_date: str | dt.date)
 
     judged = master.judge_companies(master.screened_companies(pull, exchanges, industries), sic)
     lake.replace_partitions(master.company_rejects(judged), store.path("rejects", "companies"))
-    _snapshot(store, "companies", judged.where(F.col("reason").isNull()).drop("reason", "batch_date"), day)
+    screening = Observation("company_screening")
+    accepted = judged.observe(
+        screening,
+        F.count(F.lit(1)).alias("screened"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+    )
+    _snapshot(store, "companies", accepted.where(F.col("reason").isNull()).drop("reason", "batch_date"), day)
     companies = _insert(store, "companies", master.load_companies(judged, store.master_table("companies")))
+    _log_screening(store, day, pull, screening.get)
 
     export = master.export_companies(companies, exchanges, regions, industries, sic, run_date=day.isoformat())
     export_path = store.path("exports", f"batch_date={day.isoformat()}")
@@ -167,6 +178,20 @@ def monthly_company_refresh(store: Store, feeds: Feeds, run_date: str | dt.date)
     return store.require(WAREHOUSE, "dim_companies").where(F.col("batch_date") == F.lit(day))
 
 
+def _log_screening(store: Store, day: dt.date, pull: DataFrame, screened: dict) -> None:
+    """Records how many of a pull's records passed cleaning, filters and joins
+    (screened), and how many of those broke no constraint (accepted), beside the total,
+    in the load log; a rerun of the date replaces its row."""
+    totals = pull.agg(F.count_distinct("src_file", "src_pos").alias("records"))
+    log = totals.select(
+        F.lit(day).alias("batch_date"),
+        "records",
+        F.lit(screened.get("screened", 0)).cast("long").alias("screened"),
+        F.lit(screened.get("accepted", 0)).cast("long").alias("accepted"),
+    )
+    lake.replace_partitions(log, store.path("logs", "company_screening"))
+
+
 def pull_dates(feeds: Feeds) -> list[dt.date]:
     """The batch dates of the landed company pulls, in order. One row per pull reaches
     the driver, so this stays small whatever the pulls hold."""
@@ -183,9 +208,8 @@ def touched_dates(rows: DataFrame) -> list[dt.date]:
     return sorted(r.d for r in dates.collect() if r.d is not None)
 
 
-def _add_dates(store: Store, dates: Sequence[dt.date]) -> DataFrame:
-    spark = store.spark
-    new = spark.createDataFrame([(d,) for d in dates], "date date")
+def _add_dates(store: Store, landed: DataFrame) -> DataFrame:
+    new = warehouse.feed_dates(landed)
     rows = warehouse.dim_time_rows(new, store.warehouse_table("dim_time"))
     lake.append_rows(rows, store.path(WAREHOUSE, "dim_time"))
     return store.require(WAREHOUSE, "dim_time")
@@ -209,7 +233,7 @@ def load_candle_dates(store: Store, landed: DataFrame, merge: bool = False) -> l
         return dates
     _publish(store, "ohlc_feed", landed, dates, merge)
     day_rows = lake.read_lake(store.spark, store.lake_path("ohlc_feed"), "ohlc_feed", dates)
-    _add_dates(store, dates)
+    _add_dates(store, landed)
     known = warehouse.known_candles(warehouse.candle_content(day_rows), store.require(WAREHOUSE, "dim_companies"))
     lake.replace_partitions(warehouse.candle_reject_rows(known), store.path("rejects", "candles"))
     lake.replace_partitions(warehouse.fact_candle_rows(known), store.path(WAREHOUSE, "fact_candles"))
@@ -238,7 +262,7 @@ def load_news_dates(
     spark = store.spark
     _publish(store, "news_feed", landed, dates, merge)
     day_rows = lake.read_lake(spark, store.lake_path("news_feed"), "news_feed", dates)
-    _add_dates(store, dates)
+    _add_dates(store, landed)
 
     judged = warehouse.judge_news(warehouse.select_news_windows(warehouse.news_rows(day_rows), cap))
     lake.replace_partitions(warehouse.news_reject_rows(judged), store.path("rejects", "news"))

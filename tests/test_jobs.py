@@ -56,6 +56,13 @@ def test_rerunning_a_pull_changes_nothing(monthly, feeds):
     assert again.count() == len([d for d in dims if d[1] == jobs.pull_dates(feeds)[0]])
 
 
+def test_screening_is_logged_per_pull(spark, monthly, feeds):
+    log = {r.batch_date: r for r in spark.read.parquet(monthly.path("logs", "company_screening")).collect()}
+    assert set(log) == set(jobs.pull_dates(feeds))
+    for row in log.values():
+        assert row.records >= row.screened >= row.accepted >= 0
+
+
 def test_staging_snapshots_and_export_are_dated(spark, monthly, feeds):
     first = jobs.pull_dates(feeds)[0]
     snapshot = spark.read.json(monthly.path("staging", "regions"))
