@@ -156,16 +156,16 @@ def monthly_company_refresh(store: Store, feeds: Feeds, run_date: str | dt.date)
     _snapshot(store, "sicindustries", master.sic_rows(pull), day)
     sic = _insert(store, "sicindustries", master.load_sic_industries(pull, store.master_table("sicindustries")))
 
-    judged = master.judge_companies(master.screened_companies(pull, exchanges, industries), sic)
-    lake.replace_partitions(master.company_rejects(judged), store.path("rejects", "companies"))
+    tagged = master.tag_company_rejects(master.screened_companies(pull, exchanges, industries), sic)
+    lake.replace_partitions(master.company_rejects(tagged), store.path("rejects", "companies"))
     screening = Observation("company_screening")
-    accepted = judged.observe(
+    accepted = tagged.observe(
         screening,
         F.count(F.lit(1)).alias("screened"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
     )
     _snapshot(store, "companies", accepted.where(F.col("reason").isNull()).drop("reason", "batch_date"), day)
-    companies = _insert(store, "companies", master.load_companies(judged, store.master_table("companies")))
+    companies = _insert(store, "companies", master.load_companies(tagged, store.master_table("companies")))
     _log_screening(store, day, pull, screening.get)
 
     export = master.export_companies(companies, exchanges, regions, industries, sic, run_date=day.isoformat())
@@ -264,9 +264,9 @@ def load_news_dates(
     day_rows = lake.read_lake(spark, store.lake_path("news_feed"), "news_feed", dates)
     _add_dates(store, landed)
 
-    judged = warehouse.judge_news(warehouse.select_news_windows(warehouse.news_rows(day_rows), cap))
-    lake.replace_partitions(warehouse.news_reject_rows(judged), store.path("rejects", "news"))
-    news = warehouse.dim_news_rows(judged)
+    tagged = warehouse.tag_news_rejects(warehouse.select_news_windows(warehouse.news_rows(day_rows), cap))
+    lake.replace_partitions(warehouse.news_reject_rows(tagged), store.path("rejects", "news"))
+    news = warehouse.dim_news_rows(tagged)
     news_path = store.path("_staging", "news")
     lake.replace_partitions(news, news_path)
     news = spark.read.schema(news.schema).parquet(news_path).where(F.col("batch_date").isin(dates))

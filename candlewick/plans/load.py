@@ -88,19 +88,19 @@ class Warehouse:
         return self._table("sicindustries", lambda: master.load_sic_industries(self.feeds.company_listings))
 
     @property
-    def judged_companies(self) -> DataFrame:
+    def tagged_companies(self) -> DataFrame:
         """Screened company rows with their reject reason (null when accepted)."""
 
         def build() -> DataFrame:
             self.prefetch("exchanges", "industries", "sic_industries")
             screened = master.screened_companies(self.feeds.company_listings, self.exchanges, self.industries)
-            return master.judge_companies(screened, self.sic_industries)
+            return master.tag_company_rejects(screened, self.sic_industries)
 
         return build()
 
     @property
     def companies_with_provenance(self) -> DataFrame:
-        return self._table("companies", lambda: master.load_companies(self.judged_companies))
+        return self._table("companies", lambda: master.load_companies(self.tagged_companies))
 
     @property
     def companies(self) -> DataFrame:
@@ -108,7 +108,7 @@ class Warehouse:
 
     @property
     def company_rejects(self) -> DataFrame:
-        return self._table("company_rejects", lambda: master.company_rejects(self.judged_companies))
+        return self._table("company_rejects", lambda: master.company_rejects(self.tagged_companies))
 
     def master_tables(self) -> dict[str, DataFrame]:
         self.prefetch("companies_with_provenance")
@@ -173,7 +173,7 @@ class Warehouse:
     def selected_news(self) -> DataFrame:
         """Records kept by the window choice, with the reason when one cannot be stored."""
         selected = warehouse.select_news_windows(warehouse.news_rows(self.feeds.news_feed), self.news_cap)
-        return warehouse.judge_news(selected)
+        return warehouse.tag_news_rejects(selected)
 
     @property
     def news_rejects(self) -> DataFrame:

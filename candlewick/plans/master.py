@@ -207,7 +207,7 @@ def reject_reason(known_sic) -> F.Column:
     return F.when(known_sic.isNull(), F.lit("unknown_sic")).when(too_long, F.lit("too_long"))
 
 
-def judge_companies(screened: DataFrame, sic_industries: DataFrame) -> DataFrame:
+def tag_company_rejects(screened: DataFrame, sic_industries: DataFrame) -> DataFrame:
     """Screened rows with reason set when the row would break a master-table constraint:
     unknown_sic for a code with no SIC row, else too_long for text over its length."""
     known = sic_industries.select(F.col("sic_id").alias("company_sic_id"), F.lit(True).alias("_known_sic"))
@@ -215,19 +215,19 @@ def judge_companies(screened: DataFrame, sic_industries: DataFrame) -> DataFrame
     return tagged.withColumn("reason", reject_reason(F.col("_known_sic"))).drop("_known_sic")
 
 
-def company_rejects(judged: DataFrame) -> DataFrame:
+def company_rejects(tagged: DataFrame) -> DataFrame:
     """Rejected company records with their reason, one row per record: copies of a
     delivered record collapse here, after the screening has thinned the rows."""
-    rejected = judged.where(F.col("reason").isNotNull()).select(
+    rejected = tagged.where(F.col("reason").isNotNull()).select(
         "src_file", "src_pos", F.col("company_ticket").alias("ticker"), "reason", "batch_date"
     )
     return distinct_records(rejected)
 
 
-def load_companies(judged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def load_companies(tagged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """New companies: the first accepted row per (ticker, delisted flag), numbered in input
     order, with the provenance of that row."""
-    accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
     new = insert_if_absent(accepted, COMPANY_KEY, INPUT_ORDER, "company_id", landed_file_buckets(), stored)
     return new.select(*COMPANY_COLUMNS, *PROVENANCE_COLUMNS)
 
@@ -289,12 +289,12 @@ def build_master(market_hours: DataFrame, company_listings: DataFrame) -> Master
     exchanges = load_exchanges(market_hours, regions)
     industries = load_industries(company_listings)
     sic = load_sic_industries(company_listings)
-    judged = judge_companies(screened_companies(company_listings, exchanges, industries), sic)
+    tagged = tag_company_rejects(screened_companies(company_listings, exchanges, industries), sic)
     return MasterTables(
         regions=regions,
         exchanges=exchanges,
         industries=industries,
         sic_industries=sic,
-        companies=load_companies(judged),
-        company_rejects=company_rejects(judged),
+        companies=load_companies(tagged),
+        company_rejects=company_rejects(tagged),
     )

@@ -85,7 +85,7 @@ company_rows AS (
     AND NOT regexp_full_match(coalesce(location, ''), '{{BLANK}}')
     AND exchange IN ('NYSE', 'NASDAQ') AND currency = 'USD'
 ),
-judged_companies AS (
+tagged_companies AS (
   SELECT *,
          CASE WHEN sic_code NOT IN (SELECT sic_id FROM sicindustries) THEN 'unknown_sic'
               WHEN length(name) > 255 OR length(category) > 255 OR length(location) > 255
@@ -99,5 +99,5 @@ companies AS (
          category AS company_category, currency AS company_currency, location AS company_location,
          batch_date
   FROM (SELECT *, row_number() OVER (PARTITION BY ticker, isDelisted ORDER BY landed_at, src_file, src_pos) AS k
-        FROM judged_companies WHERE reason IS NULL) WHERE k = 1
+        FROM tagged_companies WHERE reason IS NULL) WHERE k = 1
 ),

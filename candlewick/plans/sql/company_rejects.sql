@@ -1,4 +1,4 @@
 -- Screened company records that would break a master-table constraint.
 WITH RECURSIVE {{landing}}
 {{master}} done AS (SELECT 1)
-SELECT src_file, src_pos, ticker, reason FROM judged_companies WHERE reason IS NOT NULL
+SELECT src_file, src_pos, ticker, reason FROM tagged_companies WHERE reason IS NOT NULL

@@ -278,18 +278,18 @@ def news_reject_reason() -> F.Column:
     )
 
 
-def judge_news(selected: DataFrame) -> DataFrame:
+def tag_news_rejects(selected: DataFrame) -> DataFrame:
     """Selected records with reason set when the warehouse cannot store them."""
     return selected.withColumn("reason", news_reject_reason())
 
 
-def news_reject_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select(
+def news_reject_rows(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col("reason").isNotNull()).select(
         "src_file", "src_pos", "time_published", "reason", "batch_date"
     )
 
 
-def dim_news_rows(judged: DataFrame) -> DataFrame:
+def dim_news_rows(tagged: DataFrame) -> DataFrame:
     """Accepted articles with a news_id and the date key; landed_at, topics and
     ticker_sentiment ride along for the facts.
 
@@ -297,7 +297,7 @@ def dim_news_rows(judged: DataFrame) -> DataFrame:
     of the date in name order, each taking as many positions as its largest src_pos + 1.
     It depends only on the date's own files, so a rerun of the date gives the same ids,
     and it needs no window over the date's records."""
-    accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
     spans = accepted.groupBy("batch_date", "src_file").agg((F.max("src_pos") + 1).alias("_span"))
     offsets = spans.select(
         "batch_date",
