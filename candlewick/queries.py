@@ -3,7 +3,8 @@
 Every function here takes a SparkSession and a folder holding market_hours.parquet,
 company_listings.parquet, ohlc_feed.parquet and news_feed.parquet, loads every landed
 record at once into empty tables (see Warehouse), and returns one table or report as a
-lazy DataFrame. Stored, repeatable jobs over the same builders live in candlewick.jobs.
+lazy DataFrame. Stored, repeatable jobs over the same builders live in
+candlewick.plans.jobs.
 """
 
 from __future__ import annotations
