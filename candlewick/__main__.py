@@ -1,6 +1,7 @@
 """Runs one named query over a folder of landing tables and writes or shows its rows.
 
-    spark-submit --py-files candlewick.zip -m candlewick QUERY FOLDER [--out PATH] [--format parquet|json|csv]
+    python -m candlewick QUERY FOLDER [--out PATH] [--format parquet|json|csv]
+    spark-submit --py-files candlewick.zip candlewick/__main__.py QUERY FOLDER [--out PATH]
 
 QUERY is a function of candlewick.queries (for example avg_volume_by_sector), FOLDER
 holds market_hours.parquet, company_listings.parquet, ohlc_feed.parquet and
