@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from candlewick import schemas
 from candlewick.functions.time import batch_date_of
 from candlewick.plans import master, warehouse
 from candlewick.sources import lake
+from candlewick.session import shared_dir
 from candlewick.sources.landing import Feeds
 
 MASTER = "master"
@@ -266,10 +268,13 @@ def load_news_dates(
 
     tagged = warehouse.tag_news_rejects(warehouse.select_news_windows(warehouse.news_rows(day_rows), cap))
     lake.replace_partitions(warehouse.news_reject_rows(tagged), store.path("rejects", "news"))
-    news = warehouse.dim_news_rows(tagged)
-    news_path = store.path("_staging", "news")
-    lake.replace_partitions(news, news_path)
-    news = spark.read.schema(news.schema).parquet(news_path).where(F.col("batch_date").isin(dates))
+    # The accepted records feed dim_news, dim_topics and both facts; they are computed
+    # once and checkpointed to the shared folder, which cuts their lineage for the writes
+    # that follow and survives the loss of an executor.
+    shared_dir(spark)
+    computed = warehouse.dim_news_rows(tagged).persist(StorageLevel.MEMORY_AND_DISK)
+    news = computed.checkpoint(eager=True)
+    computed.unpersist()
 
     new_topics = warehouse.dim_topics_rows(news, store.warehouse_table("dim_topics"))
     lake.append_rows(new_topics, store.path(WAREHOUSE, "dim_topics"))
