@@ -182,7 +182,7 @@ class Warehouse:
     @property
     def news(self) -> DataFrame:
         """dim_news rows with landed_at and the nested topics and mentions kept for the facts."""
-        return self._table("_staging/news_accepted", lambda: warehouse.dim_news_rows(self.selected_news), ["batch_date"])
+        return self._table("_staging/news_accepted", lambda: warehouse.dim_news_rows(self.selected_news))
 
     @property
     def dim_news(self) -> DataFrame:
