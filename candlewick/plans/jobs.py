@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -120,12 +121,17 @@ def create_tables(store: Store) -> DataFrame:
 def publish_to_lake(store: Store, feeds: Feeds, dates: Iterable | None = None) -> None:
     """Copies landed records of all four feeds into the lake, replacing the partitions of
     the batch dates present (all dates when none are given)."""
-    for feed in schemas.FEEDS:
+    def publish(feed: str) -> None:
         rows = getattr(feeds, feed)
         if dates is not None:
             rows = rows.where(batch_date_of(F.col("src_file")).isin([_date(d) for d in dates]))
         lake.publish_feed(rows, store.lake_path(feed))
 
+    # The four datasets are independent, so they are written by concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(schemas.FEEDS)) as pool:
+        for future in [pool.submit(publish, feed) for feed in schemas.FEEDS]:
+            future.result()
+
 
 # ---------------------------------------------------------------- monthly master data
 
