@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import round_half_up_long
 from candlewick.functions.text import country_from_location
-from candlewick.functions.time import batch_date_of
+from candlewick.functions.time import batch_date_of, period_start
 from candlewick.operators.joins import lookup_join
 from candlewick.operators.quality import fk_violations, rule_counts, unique_violations
 
@@ -325,3 +325,17 @@ def company_pull_changes(companies: DataFrame) -> DataFrame:
     for rows in change_rows[1:]:
         out = out.unionByName(rows)
     return out
+
+
+def sector_volume_share(candles: DataFrame, period: str = "month") -> DataFrame:
+    """Per period and industry sector of the current company versions: the sector's
+    traded volume and its share of the period's volume. candles are
+    candles_with_current_company rows; a null sector is its own group. The period total
+    comes from a window over one row per sector and period, partitioned by period."""
+    totals = candles.groupBy(
+        period_start(F.col("trade_date"), period).alias("period_start"),
+        F.col("company_industry_sector").alias("sector"),
+    ).agg(F.sum("volume").cast("long").alias("total_volume"))
+    period_volume = F.sum("total_volume").over(Window.partitionBy("period_start"))
+    share = F.when(period_volume != 0, F.col("total_volume") / period_volume)
+    return totals.withColumn("share", share).orderBy("period_start", F.col("total_volume").desc(), "sector")

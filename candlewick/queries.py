@@ -225,6 +225,11 @@ def avg_volume_by_sector_all_versions(spark: SparkSession, folder: str) -> DataF
     )
 
 
+def sector_volume_share(spark: SparkSession, folder: str, period: str = "month") -> DataFrame:
+    """Each industry sector's traded volume and share of all volume, per month."""
+    return reports.sector_volume_share(_current_candles(spark, folder), period)
+
+
 def top_companies_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_companies_by_volume(_current_candles(spark, folder))
 
