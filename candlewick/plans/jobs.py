@@ -81,7 +81,7 @@ STORED_WAREHOUSE = {
 PARTITIONED = {"fact_candles", "dim_news", "fact_news_topics", "fact_news_companies"}
 
 
-def _date(value: str | dt.date) -> dt.date:
+def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
@@ -124,7 +124,7 @@ def publish_to_lake(store: Store, feeds: Feeds, dates: Iterable | None = None) -
     def publish(feed: str) -> None:
         rows = getattr(feeds, feed)
         if dates is not None:
-            rows = rows.where(batch_date_of(F.col("src_file")).isin([_date(d) for d in dates]))
+            rows = rows.where(batch_date_of(F.col("src_file")).isin([as_date(d) for d in dates]))
         lake.publish_feed(rows, store.lake_path(feed))
 
     # The four datasets are independent, so they are written by concurrent Spark jobs.
@@ -150,7 +150,7 @@ def monthly_company_refresh(store: Store, feeds: Feeds, run_date: str | dt.date)
     master tables, exports the companies that pull stored first as a dated Parquet
     file, and appends them to dim_companies as versions of run_date. Returns those
     versions. Rerunning a date changes no table."""
-    day = _date(run_date)
+    day = as_date(run_date)
     landed_by = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
     markets = feeds.market_hours.where(F.col("landed_at") < F.lit(landed_by))
     pull = _dated(feeds.company_listings, day)
@@ -251,7 +251,7 @@ def load_candle_dates(store: Store, landed: DataFrame, merge: bool = False) -> l
 def daily_candle_load(store: Store, feeds: Feeds, batch_date: str | dt.date) -> DataFrame:
     """One batch date's candle files, whenever they landed, into the lake, dim_time and
     fact_candles. Returns that date's fact_candles rows."""
-    day = _date(batch_date)
+    day = as_date(batch_date)
     load_candle_dates(store, _dated(feeds.ohlc_feed, day))
     facts = store.require(WAREHOUSE, "fact_candles")
     return facts.where(F.col("batch_date") == F.lit(day)).select(*warehouse.FACT_CANDLE_COLUMNS)
@@ -303,7 +303,7 @@ def load_news_dates(
 def daily_news_load(store: Store, feeds: Feeds, batch_date: str | dt.date, cap: int = warehouse.NEWS_REQUEST_CAP) -> DataFrame:
     """One batch date's news crawl, whenever its files landed, through window choice,
     validation, the dimensions and both facts. Returns that date's dim_news rows."""
-    day = _date(batch_date)
+    day = as_date(batch_date)
     load_news_dates(store, _dated(feeds.news_feed, day), cap)
     news = store.require(WAREHOUSE, "dim_news")
     return news.where(F.col("batch_date") == F.lit(day)).select(*warehouse.DIM_NEWS_COLUMNS)

@@ -361,7 +361,7 @@ def monthly_company_refresh(spark: SparkSession, folder: str, run_date: str | No
     feeds = landing.load_feeds(spark, folder)
     store = _store(spark, "monthly")
     dates = jobs.pull_dates(feeds)
-    last = jobs._date(run_date) if run_date else (dates[-1] if dates else None)
+    last = jobs.as_date(run_date) if run_date else (dates[-1] if dates else None)
     out = store.require(jobs.WAREHOUSE, "dim_companies").limit(0)
     for day in dates:
         if last is not None and day <= last:
