@@ -124,3 +124,14 @@ def test_window_choice_under_and_at_the_cap(spark):
         ("news/2025_06_20/001/full.json", 0, False),
         ("news/2025_06_20/002/pm.json", 0, False),
     ]
+
+
+def test_constraint_counts(spark):
+    from candlewick.operators.quality import fk_violations, unique_violations
+
+    keys = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "d")], "k int, v string")
+    assert unique_violations(keys, ["k"]).collect()[0].violations == 3
+    parents = spark.createDataFrame([(1,), (3,)], "id int")
+    refs = spark.createDataFrame([(1, 3), (2, 3), (None, 1), (1, 4)], "a int, b int")
+    counted = fk_violations(refs, [(["a"], parents, ["id"]), (["b"], parents, ["id"])])
+    assert counted.collect()[0].violations == 3
