@@ -9,6 +9,8 @@ candlewick.plans.jobs.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from candlewick.sources import lake, landing
 # All-at-once loads of this process, by session, landing folder, the landing files'
 # fingerprint and load options.
 _LOADS: dict[tuple, Warehouse] = {}
+_LOADS_LOCK = threading.Lock()
 
 
 def _load(spark: SparkSession, folder: str, **options) -> Warehouse:
@@ -38,9 +41,10 @@ def _load(spark: SparkSession, folder: str, **options) -> Warehouse:
         landing.fingerprint(spark, folder),
         tuple(sorted(options.items())),
     )
-    if key not in _LOADS:
-        _LOADS[key] = Warehouse(landing.load_feeds(spark, folder), fresh_run_dir(spark, "load"), **options)
-    return _LOADS[key]
+    with _LOADS_LOCK:
+        if key not in _LOADS:
+            _LOADS[key] = Warehouse(landing.load_feeds(spark, folder), fresh_run_dir(spark, "load"), **options)
+        return _LOADS[key]
 
 
 # ---------------------------------------------------------------- landing reads
