@@ -18,12 +18,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job output: the session's
-    checkpoint directory. Only when the session names none (a local run) is a fresh
-    local folder made and set as the checkpoint directory."""
+    checkpoint directory. When the session names none, a local run gets a fresh local
+    folder as its checkpoint directory, and a cluster run stops with an error, since a
+    machine-local folder is not shared."""
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get(CHECKPOINT_DIR_KEY, None)
         if not current:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
             current = tempfile.mkdtemp(prefix="candlewick-")
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
