@@ -1,0 +1,2 @@
+"""Row-level operators: cleaning, per-key picks, surrogate ids, lookup joins and
+constraint counts."""

@@ -1,0 +1 @@
+"""Incremental loads over landed files as a stream."""
