@@ -272,3 +272,58 @@ def topic_price_impact(fact_candles: DataFrame, mentions: DataFrame, topic_rows:
         F.count(F.lit(1)).alias("pairs"),
         pearson(F.col("sentiment"), F.col("ret")).alias("correlation"),
     )
+
+
+def session_news_sentiment(fact_candles: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per ticker and session: the ticker's latest daily news sentiment known on the
+    session date, an as-of lookup of ticker_daily_sentiment on or before trade_date.
+
+    Sessions and the ticker's news days are stacked per ticker in date order, a news day
+    ahead of a session on the same date, and each session takes the last news day
+    before it; a ticker's partition holds its sessions and news days only. Columns:
+    ticker, trade_date, close, daily_return, news_date (null when no news came before),
+    days_since_news, mentions and weighted_score of that news day."""
+    w = _by_ticker("time_stamp")
+    sessions = ticker_series(fact_candles).select(
+        "ticker",
+        "trade_date",
+        "close",
+        ratio_minus_one(F.col("close"), F.lag("close").over(w)).alias("daily_return"),
+    )
+    daily = ticker_daily_sentiment(mentions)
+    news_day = "struct<news_date:date,mentions:bigint,weighted_score:double>"
+    stacked = sessions.select(
+        "ticker",
+        F.col("trade_date").alias("_day"),
+        F.lit(1).alias("_kind"),
+        "trade_date",
+        "close",
+        "daily_return",
+        F.lit(None).cast(news_day).alias("_news"),
+    ).unionByName(
+        daily.select(
+            "ticker",
+            F.col("news_date").alias("_day"),
+            F.lit(0).alias("_kind"),
+            F.lit(None).cast("date").alias("trade_date"),
+            F.lit(None).cast("double").alias("close"),
+            F.lit(None).cast("double").alias("daily_return"),
+            F.struct("news_date", "mentions", "weighted_score").cast(news_day).alias("_news"),
+        )
+    )
+    upto = (
+        Window.partitionBy("ticker")
+        .orderBy("_day", "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    known = stacked.withColumn("_known", F.last("_news", ignorenulls=True).over(upto)).where(F.col("_kind") == 1)
+    return known.select(
+        "ticker",
+        "trade_date",
+        "close",
+        "daily_return",
+        F.col("_known.news_date").alias("news_date"),
+        F.datediff("trade_date", F.col("_known.news_date")).alias("days_since_news"),
+        F.col("_known.mentions").alias("mentions"),
+        F.col("_known.weighted_score").alias("weighted_score"),
+    )

@@ -326,6 +326,12 @@ def topic_sentiment(spark: SparkSession, folder: str, period: str = "day") -> Da
     return insights.topic_sentiment(_load(spark, folder).news_topic_entries, period)
 
 
+def session_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and session, the latest daily news sentiment known on the session date."""
+    load = _load(spark, folder)
+    return insights.session_news_sentiment(load.fact_candles, load.news_company_entries)
+
+
 def topic_price_impact(spark: SparkSession, folder: str) -> DataFrame:
     load = _load(spark, folder)
     return insights.topic_price_impact(load.fact_candles, load.news_company_entries, load.news_topic_entries)
