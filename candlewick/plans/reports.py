@@ -339,3 +339,18 @@ def sector_volume_share(candles: DataFrame, period: str = "month") -> DataFrame:
     period_volume = F.sum("total_volume").over(Window.partitionBy("period_start"))
     share = F.when(period_volume != 0, F.col("total_volume") / period_volume)
     return totals.withColumn("share", share).orderBy("period_start", F.col("total_volume").desc(), "sector")
+
+
+def repeated_titles(dim_news: DataFrame) -> DataFrame:
+    """Titles that more than one loaded article record carries, such as recurring
+    columns: title, records, distinct sources and batch dates, and the first and last
+    batch date. One row per title, counted with map-side partial aggregation, so a title
+    repeated across a large share of the feed still costs one row per task."""
+    per_title = dim_news.groupBy("title").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("source").alias("sources"),
+        F.count_distinct("batch_date").alias("batch_dates"),
+        F.min("batch_date").alias("first_date"),
+        F.max("batch_date").alias("last_date"),
+    )
+    return per_title.where(F.col("records") > 1).orderBy(F.col("records").desc(), "title")
