@@ -145,11 +145,14 @@ def _snapshot(store: Store, name: str, rows: DataFrame, day: dt.date) -> None:
     lake.write_staging_snapshot(rows.withColumn("batch_date", F.lit(day)), store.path("staging", name))
 
 
-def monthly_company_refresh(store: Store, feeds: Feeds, run_date: str | dt.date) -> DataFrame:
+def monthly_company_refresh(
+    store: Store, feeds: Feeds, run_date: str | dt.date, on_error: str = "quarantine"
+) -> DataFrame:
     """Loads the market crawls landed by run_date and the run_date company pull into the
     master tables, exports the companies that pull stored first as a dated Parquet
     file, and appends them to dim_companies as versions of run_date. Returns those
-    versions. Rerunning a date changes no table."""
+    versions. Rerunning a date changes no table. With on_error="raise", a pull holding
+    a company row that breaks a constraint stops before its companies are stored."""
     day = as_date(run_date)
     landed_by = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
     markets = feeds.market_hours.where(F.col("landed_at") < F.lit(landed_by))
@@ -165,6 +168,7 @@ def monthly_company_refresh(store: Store, feeds: Feeds, run_date: str | dt.date)
     sic = _insert(store, "sicindustries", master.load_sic_industries(pull, store.master_table("sicindustries")))
 
     tagged = master.tag_company_rejects(master.screened_companies(pull, exchanges, industries), sic)
+    _check_rejects(master.company_rejects(tagged), "company", on_error)
     lake.replace_partitions(master.company_rejects(tagged), store.path("rejects", "companies"))
     screening = Observation("company_screening")
     accepted = tagged.observe(
@@ -186,6 +190,20 @@ def monthly_company_refresh(store: Store, feeds: Feeds, run_date: str | dt.date)
     return store.require(WAREHOUSE, "dim_companies").where(F.col("batch_date") == F.lit(day))
 
 
+class RejectedRows(ValueError):
+    """Raised by a load run with on_error="raise" when some rows would be rejected."""
+
+
+def _check_rejects(rejects: DataFrame, what: str, on_error: str) -> None:
+    """With on_error="raise", stops the load before the table that would reject rows is
+    written; with "quarantine" (the default) rejects are written aside instead."""
+    if on_error not in ("quarantine", "raise"):
+        raise ValueError(f"on_error must be quarantine or raise, not {on_error!r}")
+    if on_error == "raise" and not rejects.isEmpty():
+        reasons = {r.reason: r.n for r in rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+        raise RejectedRows(f"{what} rows break the table's constraints: {reasons}")
+
+
 def _log_screening(store: Store, day: dt.date, pull: DataFrame, screened: dict) -> None:
     """Records how many of a pull's records passed cleaning, filters and joins
     (screened), and how many of those broke no constraint (accepted), beside the total,
@@ -230,7 +248,9 @@ def _publish(store: Store, feed: str, landed: DataFrame, dates: Sequence[dt.date
         lake.publish_feed(landed, store.lake_path(feed))
 
 
-def load_candle_dates(store: Store, landed: DataFrame, merge: bool = False) -> list[dt.date]:
+def load_candle_dates(
+    store: Store, landed: DataFrame, merge: bool = False, on_error: str = "quarantine"
+) -> list[dt.date]:
     """Rebuilds fact_candles and the candle rejects for every batch date the landed rows
     touch, from all of that date's files: the rows are published to the lake first and
     each date is then read back whole. With merge, the landed rows are only some of a
@@ -243,22 +263,29 @@ def load_candle_dates(store: Store, landed: DataFrame, merge: bool = False) -> l
     day_rows = lake.read_lake(store.spark, store.lake_path("ohlc_feed"), "ohlc_feed", dates)
     _add_dates(store, landed)
     known = warehouse.known_candles(warehouse.candle_content(day_rows), store.require(WAREHOUSE, "dim_companies"))
+    _check_rejects(warehouse.candle_reject_rows(known), "candle", on_error)
     lake.replace_partitions(warehouse.candle_reject_rows(known), store.path("rejects", "candles"))
     lake.replace_partitions(warehouse.fact_candle_rows(known), store.path(WAREHOUSE, "fact_candles"))
     return dates
 
 
-def daily_candle_load(store: Store, feeds: Feeds, batch_date: str | dt.date) -> DataFrame:
+def daily_candle_load(
+    store: Store, feeds: Feeds, batch_date: str | dt.date, on_error: str = "quarantine"
+) -> DataFrame:
     """One batch date's candle files, whenever they landed, into the lake, dim_time and
     fact_candles. Returns that date's fact_candles rows."""
     day = as_date(batch_date)
-    load_candle_dates(store, _dated(feeds.ohlc_feed, day))
+    load_candle_dates(store, _dated(feeds.ohlc_feed, day), on_error=on_error)
     facts = store.require(WAREHOUSE, "fact_candles")
     return facts.where(F.col("batch_date") == F.lit(day)).select(*warehouse.FACT_CANDLE_COLUMNS)
 
 
 def load_news_dates(
-    store: Store, landed: DataFrame, cap: int = warehouse.NEWS_REQUEST_CAP, merge: bool = False
+    store: Store,
+    landed: DataFrame,
+    cap: int = warehouse.NEWS_REQUEST_CAP,
+    merge: bool = False,
+    on_error: str = "quarantine",
 ) -> list[dt.date]:
     """Rebuilds dim_news, both news facts and the news rejects for every batch date the
     landed rows touch, from all of that date's files, after adding the dates to dim_time
@@ -273,6 +300,7 @@ def load_news_dates(
     _add_dates(store, landed)
 
     tagged = warehouse.tag_news_rejects(warehouse.select_news_windows(warehouse.news_rows(day_rows), cap))
+    _check_rejects(warehouse.news_reject_rows(tagged), "news", on_error)
     lake.replace_partitions(warehouse.news_reject_rows(tagged), store.path("rejects", "news"))
     # The accepted records feed dim_news, dim_topics and both facts; they are computed
     # once and checkpointed to the shared folder, which cuts their lineage for the writes
@@ -300,10 +328,16 @@ def load_news_dates(
     return dates
 
 
-def daily_news_load(store: Store, feeds: Feeds, batch_date: str | dt.date, cap: int = warehouse.NEWS_REQUEST_CAP) -> DataFrame:
+def daily_news_load(
+    store: Store,
+    feeds: Feeds,
+    batch_date: str | dt.date,
+    cap: int = warehouse.NEWS_REQUEST_CAP,
+    on_error: str = "quarantine",
+) -> DataFrame:
     """One batch date's news crawl, whenever its files landed, through window choice,
     validation, the dimensions and both facts. Returns that date's dim_news rows."""
     day = as_date(batch_date)
-    load_news_dates(store, _dated(feeds.news_feed, day), cap)
+    load_news_dates(store, _dated(feeds.news_feed, day), cap, on_error=on_error)
     news = store.require(WAREHOUSE, "dim_news")
     return news.where(F.col("batch_date") == F.lit(day)).select(*warehouse.DIM_NEWS_COLUMNS)

@@ -117,3 +117,14 @@ def test_publish_replaces_only_its_partitions(spark, feeds, tmp_path):
     assert rows(lake.lake_summary(spark, store.path("lake"), {"ohlc_feed": "ohlc"})) == summary
     expected = feeds.ohlc_feed.select("src_file", "src_pos").distinct().count()
     assert sum(r[2] for r in summary) == expected
+
+
+def test_rejects_can_stop_the_load(spark, feeds, all_at_once, tmp_path):
+    store = jobs.Store(spark, str(tmp_path))
+    lake.append_rows(all_at_once.dim_companies, store.path(jobs.WAREHOUSE, "dim_companies"))
+    assert all_at_once.candle_rejects.count() > 0
+    with pytest.raises(jobs.RejectedRows, match="null_"):
+        jobs.load_candle_dates(store, feeds.ohlc_feed, on_error="raise")
+    assert store.warehouse_table("fact_candles") is None
+    jobs.load_candle_dates(store, feeds.ohlc_feed)
+    assert store.require(jobs.WAREHOUSE, "fact_candles").count() == all_at_once.fact_candles.count()
