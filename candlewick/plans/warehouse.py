@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.text import is_blank
 from candlewick.functions.time import batch_date_of, calendar_columns, crawl_of, time_id_of
-from candlewick.operators.cleaning import INPUT_ORDER, distinct_records, landed_file_buckets, require_columns
+from candlewick.operators.cleaning import INPUT_ORDER, landed_file_buckets, require_columns
 from candlewick.operators.joins import lookup_join
 from candlewick.operators.keys import insert_if_absent, last_per_key, max_id, number_rows
 from candlewick.sources.landing import news_columns, ohlc_columns
