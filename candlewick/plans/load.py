@@ -217,7 +217,7 @@ class Warehouse:
 
     def warehouse_tables(self) -> dict[str, DataFrame]:
         self.prefetch("dim_time", "dim_companies", "news")
-        self.prefetch("dim_topics", "fact_candles", "news_company_entries")
+        self.prefetch("dim_topics", "fact_candles", "news_company_entries", "news_topic_entries")
         return {
             "dim_time": self.dim_time,
             "dim_companies": self.dim_companies,
