@@ -128,3 +128,12 @@ def test_rejects_can_stop_the_load(spark, feeds, all_at_once, tmp_path):
     assert store.warehouse_table("fact_candles") is None
     jobs.load_candle_dates(store, feeds.ohlc_feed)
     assert store.require(jobs.WAREHOUSE, "fact_candles").count() == all_at_once.fact_candles.count()
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_built_tables_break_no_constraint(spark, small_folder, odd_folder, which):
+    from candlewick import queries
+
+    folder = small_folder if which == "small" else odd_folder
+    counts = {r.rule: r.violations for r in queries.check_constraints(spark, folder).collect()}
+    assert len(counts) == 10 and set(counts.values()) == {0}
