@@ -354,3 +354,28 @@ def repeated_titles(dim_news: DataFrame) -> DataFrame:
         F.max("batch_date").alias("last_date"),
     )
     return per_title.where(F.col("records") > 1).orderBy(F.col("records").desc(), "title")
+
+
+# The overall sentiment labels of the news feed, from most bearish to most bullish, and
+# the report column that counts each.
+SENTIMENT_LABELS = {
+    "Bearish": "bearish",
+    "Somewhat-Bearish": "somewhat_bearish",
+    "Neutral": "neutral",
+    "Somewhat-Bullish": "somewhat_bullish",
+    "Bullish": "bullish",
+}
+
+
+def news_source_sentiment(dim_news: DataFrame) -> DataFrame:
+    """Per publishing source: articles, their mean overall sentiment score, and how many
+    carry each sentiment label (labels outside the five known ones count in none).
+    One aggregation with map-side partial results, so a source holding a large share
+    of the feed costs one row per task before the shuffle."""
+    label = F.col("overall_sentiment_label")
+    per_source = dim_news.groupBy("source").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.avg("overall_sentiment_score").alias("mean_score"),
+        *[F.count_if(label == value).alias(name) for value, name in SENTIMENT_LABELS.items()],
+    )
+    return per_source.orderBy(F.col("articles").desc(), F.col("source").asc_nulls_last())

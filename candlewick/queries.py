@@ -310,6 +310,11 @@ def distinct_topics(spark: SparkSession, folder: str) -> DataFrame:
     return reports.distinct_topics(warehouse.topic_entries(_load(spark, folder).news))
 
 
+def news_source_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, articles, mean overall sentiment and the count of each label."""
+    return reports.news_source_sentiment(_load(spark, folder).dim_news)
+
+
 def repeated_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Titles carried by more than one loaded article record."""
     return reports.repeated_titles(_load(spark, folder).dim_news)
