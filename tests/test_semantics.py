@@ -135,3 +135,31 @@ def test_constraint_counts(spark):
     refs = spark.createDataFrame([(1, 3), (2, 3), (None, 1), (1, 4)], "a int, b int")
     counted = fk_violations(refs, [(["a"], parents, ["id"]), (["b"], parents, ["id"])])
     assert counted.collect()[0].violations == 3
+
+
+def test_listing_changes_between_pulls(spark):
+    from candlewick.plans.reports import company_pull_changes
+
+    # made-up listings for the test: three monthly pulls
+    rows = [
+        ("companies/2025_07_01/000/nyse.json", 0, dt.date(2025, 7, 1), "Alpha Corp", "ALPH", False),
+        ("companies/2025_07_01/000/nyse.json", 1, dt.date(2025, 7, 1), "Beta Inc", "BETA", False),
+        ("companies/2025_07_01/000/nyse.json", 2, dt.date(2025, 7, 1), "Gamma Ltd", "GAMA", False),
+        ("companies/2025_08_01/000/nyse.json", 0, dt.date(2025, 8, 1), "Alpha Corporation", "ALPH", False),
+        ("companies/2025_08_01/000/nyse.json", 1, dt.date(2025, 8, 1), "Beta Inc", "BETA", True),
+        ("companies/2025_08_01/000/nyse.json", 2, dt.date(2025, 8, 1), "Delta Co", "DELT", False),
+        ("companies/2025_09_01/000/nyse.json", 0, dt.date(2025, 9, 1), "Alpha Corporation", "ALPH", False),
+        ("companies/2025_09_01/000/nyse.json", 1, dt.date(2025, 9, 1), "Beta Inc", "BETA", False),
+        ("companies/2025_09_01/000/nyse.json", 2, dt.date(2025, 9, 1), "Gamma Ltd", "GAMA", False),
+    ]
+    df = spark.createDataFrame(rows, "src_file string, src_pos int, batch_date date, name string, ticker string, is_delisted boolean")
+    got = sorted(tuple(r) for r in company_pull_changes(df).collect())
+    assert got == sorted([
+        (dt.date(2025, 8, 1), "ALPH", "renamed", "Alpha Corp", "Alpha Corporation"),
+        (dt.date(2025, 8, 1), "BETA", "delisted", "Beta Inc", "Beta Inc"),
+        (dt.date(2025, 8, 1), "DELT", "appeared", None, "Delta Co"),
+        (dt.date(2025, 8, 1), "GAMA", "vanished", "Gamma Ltd", None),
+        (dt.date(2025, 9, 1), "BETA", "relisted", "Beta Inc", "Beta Inc"),
+        (dt.date(2025, 9, 1), "DELT", "vanished", "Delta Co", None),
+        (dt.date(2025, 9, 1), "GAMA", "appeared", None, "Gamma Ltd"),
+    ])
