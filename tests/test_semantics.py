@@ -163,3 +163,15 @@ def test_listing_changes_between_pulls(spark):
         (dt.date(2025, 9, 1), "DELT", "vanished", "Delta Co", None),
         (dt.date(2025, 9, 1), "GAMA", "appeared", None, "Gamma Ltd"),
     ])
+
+
+def test_insert_if_absent_keeps_stored_rows_and_continues_ids(spark):
+    from candlewick.operators.keys import insert_if_absent
+
+    stored = spark.createDataFrame([(1, "east", "09:00"), (2, "west", "10:00")], "id long, name string, opens string")
+    # made-up candidate rows for the test: a stored name with new hours, new names, a repeat
+    rows = [("f2", 0, "west", "11:00"), ("f1", 1, "north", "08:00"), ("f2", 1, "south", "07:00"), ("f1", 0, "south", "06:00")]
+    candidates = spark.createDataFrame(rows, "file string, pos int, name string, opens string")
+    new = insert_if_absent(candidates, ["name"], ["file", "pos"], "id", [F.col("file")], stored)
+    got = sorted((r.id, r.name, r.opens) for r in new.collect())
+    assert got == [(3, "south", "06:00"), (4, "north", "08:00")]
