@@ -310,21 +310,32 @@ def load_news_dates(
     news = computed.checkpoint(eager=True)
     computed.unpersist()
 
-    new_topics = warehouse.dim_topics_rows(news, store.warehouse_table("dim_topics"))
-    lake.append_rows(new_topics, store.path(WAREHOUSE, "dim_topics"))
-    topics = store.require(WAREHOUSE, "dim_topics")
-    lake.replace_partitions(
-        news.select(*STORED_WAREHOUSE["dim_news"].fieldNames()), store.path(WAREHOUSE, "dim_news")
-    )
-    topic_rows = warehouse.fact_news_topic_entries(news, topics)
-    lake.replace_partitions(
-        topic_rows.select(*STORED_WAREHOUSE["fact_news_topics"].fieldNames()), store.path(WAREHOUSE, "fact_news_topics")
-    )
-    company_rows = warehouse.fact_news_company_entries(news, store.require(WAREHOUSE, "dim_companies"))
-    lake.replace_partitions(
-        company_rows.select(*STORED_WAREHOUSE["fact_news_companies"].fieldNames()),
-        store.path(WAREHOUSE, "fact_news_companies"),
-    )
+    def write_topics() -> None:
+        new_topics = warehouse.dim_topics_rows(news, store.warehouse_table("dim_topics"))
+        lake.append_rows(new_topics, store.path(WAREHOUSE, "dim_topics"))
+        topic_rows = warehouse.fact_news_topic_entries(news, store.require(WAREHOUSE, "dim_topics"))
+        lake.replace_partitions(
+            topic_rows.select(*STORED_WAREHOUSE["fact_news_topics"].fieldNames()),
+            store.path(WAREHOUSE, "fact_news_topics"),
+        )
+
+    def write_news() -> None:
+        lake.replace_partitions(
+            news.select(*STORED_WAREHOUSE["dim_news"].fieldNames()), store.path(WAREHOUSE, "dim_news")
+        )
+
+    def write_companies() -> None:
+        company_rows = warehouse.fact_news_company_entries(news, store.require(WAREHOUSE, "dim_companies"))
+        lake.replace_partitions(
+            company_rows.select(*STORED_WAREHOUSE["fact_news_companies"].fieldNames()),
+            store.path(WAREHOUSE, "fact_news_companies"),
+        )
+
+    # The three outputs read only the checkpointed records and tables that none of them
+    # writes, so they are written by concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for future in [pool.submit(write) for write in (write_topics, write_news, write_companies)]:
+            future.result()
     return dates
 
 
