@@ -264,8 +264,14 @@ def load_candle_dates(
     _add_dates(store, landed)
     known = warehouse.known_candles(warehouse.candle_content(day_rows), store.require(WAREHOUSE, "dim_companies"))
     _check_rejects(warehouse.candle_reject_rows(known), "candle", on_error)
-    lake.replace_partitions(warehouse.candle_reject_rows(known), store.path("rejects", "candles"))
-    lake.replace_partitions(warehouse.fact_candle_rows(known), store.path(WAREHOUSE, "fact_candles"))
+    # The rejects and the facts are independent writes, run as concurrent Spark jobs.
+    writes = (
+        (warehouse.candle_reject_rows(known), store.path("rejects", "candles")),
+        (warehouse.fact_candle_rows(known), store.path(WAREHOUSE, "fact_candles")),
+    )
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(lake.replace_partitions, rows, path) for rows, path in writes]:
+            future.result()
     return dates
 
 
