@@ -134,7 +134,7 @@ def benchmark_overlaps(text: Column, block: Block) -> Column:
         for texts in batches:
             yield pd.Series([block.overlaps(word_numbers(t or "", memory)) for t in texts], dtype=object)
 
-    return search(text)
+    return search.asNondeterministic()(text)  # or Spark would compute it twice, to leave out empty arrays
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

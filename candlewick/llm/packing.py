@@ -46,7 +46,7 @@ def token_pieces(text: Column, tokenizer: str, length: int = SEQUENCE) -> Column
                 found.append([{"start": i, "length": len(part := ids[i : i + length]), "ids": part.tobytes()} for i in range(0, len(ids), length)])
             yield pd.Series(found)
 
-    return cut(text)
+    return cut.asNondeterministic()(text)  # or Spark would compute it twice, to leave out empty arrays
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:

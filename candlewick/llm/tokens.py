@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,10 @@ VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARS = {b: chr(b) for b in VISIBLE} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextTokens:
     """ids(text) for a tokenizers file, equal to encoding the whole text. A vocabulary that
     drops white space gives the same ids word by word, so each word is encoded once and then
@@ -29,24 +34,24 @@ class TextTokens:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings inside a text are plain text
-        self.words = WordMemory(self._word, limit=800_000)
-        self.letters = WordMemory(self._letters, limit=500_000)
+        self.words = WordMemory(self._word, limit=600_000)
+        self.letters = WordMemory(self._letters, limit=400_000)
         self.plain = False
         sample = "Ab, cÉ! 12 d's"
         self.by_word = self._encode(sample) == b"".join(map(self._encode, sample.split()))
         self.plain = self.by_word and all(self._letters(w) == self._encode(w) for w in ("Ab", "cÉ", "unthinkable"))
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
+        return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _letters(self, word: str) -> bytes:
         """A word of Latin letters, handed straight to the vocabulary's merges."""
         written = word.lower().encode().decode("latin-1").translate(BYTE_CHARS)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(written)], ID).tobytes()
+        return pack_ids([t.id for t in self.tokenizer.model.tokenize(written)])
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(END_MARKS)
-        if self.plain and letters.isalpha() and max(letters) < "ɐ":
+        if self.plain and letters.isalpha() and (letters.isascii() or max(letters) < "ɐ"):
             marks = word[len(letters) :]
             return self.letters[letters.lower()] + (self.words[marks] if marks else b"")
         return self._encode(word)
