@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -122,15 +123,18 @@ def toxic_evidence(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
     copies = [min((crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=0) for words in texts]
     first = np.unique(copies, return_index=True)[1]
     texts, toxic = [texts[i] for i in first], toxic[first]
-    counts = (Counter(), Counter())
-    seen = WordMemory(lambda w: word_features(w)[:-1])
-    for words, label in zip(texts, toxic):
-        counts[int(label)].update({f for w in set(words) for f in seen[w]})
+    seen = WordMemory(lambda w: word_features(w)[:-1], limit=50_000)
+    in_toxic, in_plain = Counter(), Counter()
+    for words in (t for t, label in zip(texts, toxic) if label):
+        in_toxic.update({f for w in set(words) for f in seen[w]})
+    in_toxic = {f: n for f, n in in_toxic.items() if n > 2}
+    for words in (t for t, label in zip(texts, toxic) if not label):
+        in_plain.update({f for w in set(words) for f in seen[w] if f in in_toxic})
     n = len(texts)
     share = toxic.sum() / n
     found = set()
-    for feature, hits in counts[1].items():
-        others = counts[0][feature]
+    for feature, hits in in_toxic.items():
+        others = in_plain[feature]
         if others > 0.02 * hits or not feature.split(" ", 1)[1]:
             continue
         ratio = 2 * hits * math.log(hits / ((hits + others) * share))
@@ -146,7 +150,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40) -> ToxicityModel:
     toxic = np.array(labels, bool)
     weights, moves = np.zeros(FEATURES), np.zeros((2, 2))
     weights[0] = -8.0
-    split = [t.split() for t in texts]
+    split = [[*map(sys.intern, t.split())] for t in texts]
     if not toxic.any() or toxic.all():
         return ToxicityModel(weights, moves)
     evidence = toxic_evidence(split, toxic)
