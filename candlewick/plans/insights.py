@@ -39,8 +39,13 @@ def _by_ticker(order: str) -> Window:
     return Window.partitionBy("ticker").orderBy(order)
 
 
-def trend_call(short_mean: Column, long_mean: Column) -> Column:
-    return F.when(short_mean > long_mean, "up").when(short_mean < long_mean, "down").otherwise("flat")
+def trend_call(close: Column, short: Window, long: Window) -> Column:
+    """Compares the mean closes of two windows by exact decimal sums: means of doubles can
+    differ in the last digit where all closes are equal."""
+    exact = close.try_cast("decimal(20,8)")
+    short_side = F.sum(exact).over(short) * F.count(close).over(long).cast("decimal(4,0)")
+    long_side = F.sum(exact).over(long) * F.count(close).over(short).cast("decimal(4,0)")
+    return F.when(short_side > long_side, "up").when(short_side < long_side, "down").otherwise("flat")
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -72,32 +77,32 @@ def price_trend(fact_candles: DataFrame, short: int = 5, long: int = 20) -> Data
     """Per ticker and session: daily return, trailing mean closes and the trend call."""
     w = _by_ticker("time_stamp")
     series = ticker_series(fact_candles)
-    short_mean = F.avg("close").over(w.rowsBetween(1 - short, 0))
-    long_mean = F.avg("close").over(w.rowsBetween(1 - long, 0))
-    out = series.select(
+    short_window, long_window = w.rowsBetween(1 - short, 0), w.rowsBetween(1 - long, 0)
+    return series.select(
         "ticker",
         "trade_date",
         "close",
         ratio_minus_one(F.col("close"), F.lag("close").over(w)).alias("daily_return"),
-        short_mean.alias("sma_short"),
-        long_mean.alias("sma_long"),
+        F.avg("close").over(short_window).alias("sma_short"),
+        F.avg("close").over(long_window).alias("sma_long"),
+        trend_call(F.col("close"), short_window, long_window).alias("trend"),
     )
-    return out.withColumn("trend", trend_call(F.col("sma_short"), F.col("sma_long")))
 
 
 def weekly_price_trend(fact_candles: DataFrame, period: str = "week", short: int = 5, long: int = 20) -> DataFrame:
     """Trend calls on resampled bars: period return and trailing means of bar closes."""
     w = _by_ticker("period_start")
+    short_window, long_window = w.rowsBetween(1 - short, 0), w.rowsBetween(1 - long, 0)
     bars = ohlc_resample(fact_candles, period)
-    out = bars.select(
+    return bars.select(
         "ticker",
         "period_start",
         "close",
         ratio_minus_one(F.col("close"), F.lag("close").over(w)).alias("period_return"),
-        F.avg("close").over(w.rowsBetween(1 - short, 0)).alias("sma_short"),
-        F.avg("close").over(w.rowsBetween(1 - long, 0)).alias("sma_long"),
+        F.avg("close").over(short_window).alias("sma_short"),
+        F.avg("close").over(long_window).alias("sma_long"),
+        trend_call(F.col("close"), short_window, long_window).alias("trend"),
     )
-    return out.withColumn("trend", trend_call(F.col("sma_short"), F.col("sma_long")))
 
 
 def price_forecast(fact_candles: DataFrame, lookback: int = 20, horizon: int = 1) -> DataFrame:
@@ -117,6 +122,7 @@ def price_forecast(fact_candles: DataFrame, lookback: int = 20, horizon: int = 1
         F.var_samp(y).alias("_vy"),
         F.avg(x).alias("_mx"),
         F.avg(y).alias("_my"),
+        F.when(F.min(y) == F.max(y), F.max(y)).alias("_constant"),
     )
     enough = F.col("sessions") >= 2
     slope = F.when(enough, F.try_divide(F.col("_cxy"), F.col("_vx")))
@@ -129,7 +135,9 @@ def price_forecast(fact_candles: DataFrame, lookback: int = 20, horizon: int = 1
         "slope",
         "intercept",
         r2.alias("r2"),
-        (F.col("intercept") + F.col("slope") * (F.col("sessions") + horizon)).alias("forecast_close"),
+        F.when(
+            enough, F.coalesce("_constant", F.col("intercept") + F.col("slope") * (F.col("sessions") + horizon))
+        ).alias("forecast_close"),
     )
 
 

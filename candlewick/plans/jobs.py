@@ -65,6 +65,7 @@ def _with(schema, *fields) -> schemas.StructType:
 # record and pull first stored a company) and the batch_date partition of daily facts.
 STORED_MASTER = {
     **schemas.MASTER_TABLES,
+    "sicindustries": _with(schemas.MASTER_TABLES["sicindustries"], ("batch_date", schemas.DateType())),
     "companies": _with(
         schemas.COMPANIES,
         ("src_file", schemas.StringType()),
@@ -165,11 +166,13 @@ def monthly_company_refresh(
     _snapshot(store, "industries", master.industry_rows(pull), day)
     industries = _insert(store, "industries", master.load_industries(pull, store.master_table("industries")))
     _snapshot(store, "sicindustries", master.sic_rows(pull), day)
-    sic = _insert(store, "sicindustries", master.load_sic_industries(pull, store.master_table("sicindustries")))
+    new_sic = master.load_sic_industries(pull, store.master_table("sicindustries")).withColumn("batch_date", F.lit(day))
+    # A rerun must not accept companies by codes that only a later pull stored.
+    sic = _insert(store, "sicindustries", new_sic).where(F.col("batch_date") <= F.lit(day)).drop("batch_date")
 
     tagged = master.tag_company_rejects(master.screened_companies(pull, exchanges, industries), sic)
     _check_rejects(master.company_rejects(tagged), "company", on_error)
-    lake.replace_partitions(master.company_rejects(tagged), store.path("rejects", "companies"))
+    lake.replace_partitions(master.company_rejects(tagged), store.path("rejects", "companies"), [day])
     screening = Observation("company_screening")
     accepted = tagged.observe(
         screening,
@@ -270,7 +273,7 @@ def load_candle_dates(
         (warehouse.fact_candle_rows(known), store.path(WAREHOUSE, "fact_candles")),
     )
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for future in [pool.submit(lake.replace_partitions, rows, path) for rows, path in writes]:
+        for future in [pool.submit(lake.replace_partitions, rows, path, dates) for rows, path in writes]:
             future.result()
     return dates
 
@@ -307,7 +310,7 @@ def load_news_dates(
 
     tagged = warehouse.tag_news_rejects(warehouse.select_news_windows(warehouse.news_rows(day_rows), cap))
     _check_rejects(warehouse.news_reject_rows(tagged), "news", on_error)
-    lake.replace_partitions(warehouse.news_reject_rows(tagged), store.path("rejects", "news"))
+    lake.replace_partitions(warehouse.news_reject_rows(tagged), store.path("rejects", "news"), dates)
     # The accepted records feed dim_news, dim_topics and both facts; they are computed
     # once and checkpointed to the shared folder, which cuts their lineage for the writes
     # that follow and survives the loss of an executor.
@@ -316,18 +319,21 @@ def load_news_dates(
     news = computed.checkpoint(eager=True)
     computed.unpersist()
 
-    def write_topics() -> None:
+    def write_topic_names() -> None:
         new_topics = warehouse.dim_topics_rows(news, store.warehouse_table("dim_topics"))
         lake.append_rows(new_topics, store.path(WAREHOUSE, "dim_topics"))
+
+    def write_topics() -> None:
         topic_rows = warehouse.fact_news_topic_entries(news, store.require(WAREHOUSE, "dim_topics"))
         lake.replace_partitions(
             topic_rows.select(*STORED_WAREHOUSE["fact_news_topics"].fieldNames()),
             store.path(WAREHOUSE, "fact_news_topics"),
+            dates,
         )
 
     def write_news() -> None:
         lake.replace_partitions(
-            news.select(*STORED_WAREHOUSE["dim_news"].fieldNames()), store.path(WAREHOUSE, "dim_news")
+            news.select(*STORED_WAREHOUSE["dim_news"].fieldNames()), store.path(WAREHOUSE, "dim_news"), dates
         )
 
     def write_companies() -> None:
@@ -335,13 +341,15 @@ def load_news_dates(
         lake.replace_partitions(
             company_rows.select(*STORED_WAREHOUSE["fact_news_companies"].fieldNames()),
             store.path(WAREHOUSE, "fact_news_companies"),
+            dates,
         )
 
-    # The three outputs read only the checkpointed records and tables that none of them
-    # writes, so they are written by concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        for future in [pool.submit(write) for write in (write_topics, write_news, write_companies)]:
-            future.result()
+    # Dimensions before facts, so that a stop in between leaves no fact without its article
+    # or topic. The two outputs of a step don't read each other and are written concurrently.
+    for step in ((write_news, write_topic_names), (write_topics, write_companies)):
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for future in [pool.submit(write) for write in step]:
+                future.result()
     return dates
 
 

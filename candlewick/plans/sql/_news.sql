@@ -35,7 +35,7 @@ news_file_offsets AS (
   FROM (SELECT batch_date, src_file, max(src_pos) + 1 AS span FROM accepted_news GROUP BY batch_date, src_file)
 ),
 news AS (
-  SELECT (year(a.batch_date) * 10000 + month(a.batch_date) * 100 + day(a.batch_date))::BIGINT * 1000000000
+  SELECT (a.batch_date - DATE '1970-01-01')::BIGINT * 100000000000000
            + o.file_offset + a.src_pos AS news_id,
          (year(a.batch_date) * 10000 + month(a.batch_date) * 100 + day(a.batch_date))::BIGINT AS time_id,
          a.*

@@ -100,8 +100,9 @@ DIM_NEWS_COLUMNS = [
 # Company versions numbered within one window partition, at most.
 IDS_PER_BUCKET = 1_000_000
 
-# Ids of one batch date's articles: yyyymmdd times this, plus a position within the date.
-NEWS_IDS_PER_DATE = 1_000_000_000
+# Ids of one batch date's articles: days since 1970 times this, plus a position within the
+# date. A date that needs more positions stops the load.
+NEWS_IDS_PER_DATE = 10**14
 
 
 # ---------------------------------------------------------------- companies
@@ -289,11 +290,18 @@ def news_reject_rows(tagged: DataFrame) -> DataFrame:
     )
 
 
+def news_id_of(batch_date: F.Column, position: F.Column) -> F.Column:
+    """The id of the article at a position within its batch date."""
+    too_many = F.raise_error(F.lit(f"a batch date holds more than {NEWS_IDS_PER_DATE} news positions"))
+    within = F.when(position < NEWS_IDS_PER_DATE, position).otherwise(too_many.cast("long"))
+    return F.unix_date(batch_date).cast("long") * NEWS_IDS_PER_DATE + within
+
+
 def dim_news_rows(tagged: DataFrame) -> DataFrame:
     """Accepted articles with a news_id and the date key; landed_at, topics and
     ticker_sentiment ride along for the facts.
 
-    news_id is yyyymmdd * 10^9 plus the record's position within its batch date: files
+    news_id is the date's days since 1970 * 10^14 plus the record's position within it: files
     of the date in name order, each taking as many positions as its largest src_pos + 1.
     It depends only on the date's own files, so a rerun of the date gives the same ids,
     and it needs no window over the date's records."""
@@ -312,7 +320,7 @@ def dim_news_rows(tagged: DataFrame) -> DataFrame:
     numbered = lookup_join(accepted, offsets, ["batch_date", "src_file"])
     time_id = time_id_of(F.col("batch_date"))
     return numbered.select(
-        (time_id * NEWS_IDS_PER_DATE + F.col("_file_offset") + F.col("src_pos")).alias("news_id"),
+        news_id_of(F.col("batch_date"), F.col("_file_offset") + F.col("src_pos")).alias("news_id"),
         "src_file",
         "src_pos",
         "batch_date",

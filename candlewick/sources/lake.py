@@ -27,15 +27,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("batch_date",)) -> None:
-    """Writes rows partitioned by partition_by, replacing only the partitions present in
-    the rows. Rows are rebalanced on the partition columns first, so a partition is
-    written by few tasks and adaptive execution splits one that holds most rows."""
+def replace_partitions(df: DataFrame, path: str, dates: Sequence = ()) -> None:
+    """Writes rows partitioned by batch_date, replacing the partitions present in the rows.
+
+    dates names all batch dates being rebuilt. Their stored partitions are emptied first, so
+    that a date without rows any more keeps none; a load that stops in between is completed by
+    running it again. df must not read from path then. Rows are rebalanced on batch_date
+    first, so a partition is written by few tasks and adaptive execution splits one that
+    holds most rows."""
+    spark = df.sparkSession
+    for partition in (f"{path}/batch_date={d}" for d in dates):
+        if path_exists(spark, partition):
+            spark.createDataFrame([], df.drop("batch_date").schema).write.mode("overwrite").parquet(partition)
     (
-        df.hint("rebalance", *partition_by)
+        df.hint("rebalance", "batch_date")
         .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
-        .partitionBy(*partition_by)
+        .partitionBy("batch_date")
         .parquet(path)
     )
 

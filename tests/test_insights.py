@@ -3,11 +3,14 @@ walk each ticker's series directly, over the stored warehouse of the small table
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.plans import insights
 from candlewick.plans.load import Warehouse
@@ -56,7 +59,9 @@ def test_price_trend(load, series):
             long = np.mean(closes[max(0, i - 19) : i + 1])
             assert close(r.daily_return, ret(closes[i], closes[i - 1] if i else None))
             assert close(r.sma_short, short) and close(r.sma_long, long)
-            assert r.trend == ("up" if r.sma_short > r.sma_long else "down" if r.sma_short < r.sma_long else "flat")
+            exact = [Fraction(str(c)) for c in closes[max(0, i - 19) : i + 1]]
+            gap = sum(exact[-5:]) / len(exact[-5:]) - sum(exact) / len(exact)
+            assert r.trend == ("up" if gap > 0 else "down" if gap < 0 else "flat")
 
 
 def test_price_forecast(load, series):
@@ -231,3 +236,13 @@ def test_sector_performance(load, series):
         ranked = sorted((r for k, r in got.items() if k[0] == p and r.mean_return is not None), key=lambda r: -r.mean_return)
         assert [r.rank for r in ranked] == sorted(r.rank for r in ranked)
         assert ranked[0].rank == 1 if ranked else True
+
+
+def test_constant_prices_are_flat_and_forecast_themselves(spark):
+    start = dt.datetime(2025, 6, 2, 20)
+    rows = [(t, start + dt.timedelta(days=i), p, p, p, p, 100, 1, p) for t, p in (("AA", 10.13), ("BB", 12.34), ("CC", 0.1)) for i in range(25)]
+    candles = spark.createDataFrame(rows, "ticker string, time_stamp timestamp, open double, high double, low double, close double, volume long, trades long, vwap double")
+    candles = candles.withColumns({"batch_date": F.to_date("time_stamp"), "company_id": F.lit(1)})
+    assert {r.trend for r in insights.price_trend(candles).collect()} == {"flat"}
+    assert {r.trend for r in insights.weekly_price_trend(candles).collect()} == {"flat"}
+    assert {r.ticker: r.forecast_close for r in insights.price_forecast(candles).collect()} == {"AA": 10.13, "BB": 12.34, "CC": 0.1}

@@ -3,6 +3,8 @@ leaves the same tables as loading everything at once."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def monthly(spark, feeds, tmp_path_factory):
 
 def test_pulls_in_order_equal_one_load(monthly, all_at_once):
     for name in ("regions", "exchanges", "industries", "sicindustries"):
-        stored = monthly.require(jobs.MASTER, name)
+        stored = monthly.require(jobs.MASTER, name).drop("batch_date")
         assert rows(stored) == rows(all_at_once.master_tables()[name]), name
     assert rows(monthly.require(jobs.MASTER, "companies").select(*all_at_once.companies.columns)) == rows(
         all_at_once.companies
@@ -137,3 +139,41 @@ def test_built_tables_break_no_constraint(spark, small_folder, odd_folder, which
     folder = small_folder if which == "small" else odd_folder
     counts = {r.rule: r.violations for r in queries.check_constraints(spark, folder).collect()}
     assert len(counts) == 10 and set(counts.values()) == {0}
+
+
+def test_a_rebuilt_date_without_rows_keeps_none(spark, tmp_path):
+    path, days = str(tmp_path / "facts"), [dt.date(2025, 7, 1), dt.date(2025, 7, 2)]
+    facts = spark.createDataFrame([(1, days[0]), (2, days[1])], "id int, batch_date date")
+    lake.replace_partitions(facts, path, days)
+    lake.replace_partitions(facts.where("id = 3"), path, days[:1])
+    assert [r.id for r in spark.read.schema(facts.schema).parquet(path).collect()] == [2]
+
+
+def test_news_ids_of_crowded_neighbouring_dates_differ(spark):
+    days = [dt.date(2025, 7, 1), dt.date(2025, 7, 2)]
+    rows = [(d, p) for d in days for p in (0, 10**9, 10**9 + 1, 10**12)]
+    ids = spark.createDataFrame(rows, "d date, p long").select(warehouse.news_id_of(F.col("d"), F.col("p")).alias("id"))
+    assert ids.distinct().count() == len(rows)
+
+
+def test_a_rerun_ignores_codes_that_a_later_pull_stored(spark, feeds, tmp_path):
+    # Made-up pulls: the first names code 200 with labels that code 100 already has.
+    def listing(day, ticker, sic, label):
+        values = {
+            "src_file": f"companies/{day:%Y_%m_%d}/0/nyse.json", "src_pos": int(sic), "landed_at": dt.datetime(day.year, day.month, day.day, 1),
+            "name": f"{ticker} Inc", "ticker": ticker, "exchange": "NYSE", "category": "Stock", "currency": "USD", "isDelisted": False,
+            "sector": "Energy", "industry": "Oil", "sicSector": "Mining", "sicIndustry": label, "sic": sic, "location": "Texas; U.S.A",
+        }
+        return tuple(values[c] for c in feeds.company_listings.columns)
+
+    first, second = dt.date(2025, 7, 1), dt.date(2025, 8, 1)
+    pulls = [listing(first, "AAA", "100", "Oil"), listing(first, "BBB", "200", "Oil"), listing(second, "BBB", "200", "Gas")]
+    made = landing.Feeds(**{**vars(feeds), "company_listings": spark.createDataFrame(pulls, feeds.company_listings.schema)})
+    store = jobs.Store(spark, str(tmp_path))
+    jobs.create_tables(store)
+    for day in (first, second):
+        jobs.monthly_company_refresh(store, made, day)
+    before = {n: rows(store.require(jobs.MASTER, n)) for n in jobs.STORED_MASTER}
+    assert len(before["companies"]) == 2
+    jobs.monthly_company_refresh(store, made, first)
+    assert {n: rows(store.require(jobs.MASTER, n)) for n in jobs.STORED_MASTER} == before
