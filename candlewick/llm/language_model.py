@@ -121,6 +121,8 @@ def loss_differences(documents: DataFrame, wanted: DataFrame, tokenizer: str) ->
     """doc_id, tokens, target_loss, background_loss and their difference, `score`, for every
     document: the lower, the more typical of the wanted documents. wanted: their doc_ids."""
     marks = wanted.select("doc_id").distinct().withColumn("wanted", F.lit(True))
-    models = fit_models(documents.select("doc_id", "text").join(marks, "doc_id", "left"), tokenizer)
+    # Merged at every size: a plan that starts to move the texts only at some size is hard to plan for.
+    marked = documents.select("doc_id", "text").join(marks.hint("merge"), "doc_id", "left")
+    models = fit_models(marked, tokenizer)
     scored = documents.select("doc_id", text_losses(F.col("text"), models).alias("l")).select("doc_id", "l.*")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
