@@ -14,9 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from candlewick import schemas
 from candlewick.functions.time import batch_date_of
 from candlewick.plans import master, warehouse
 from candlewick.sources import lake
-from candlewick.session import shared_dir
+from candlewick.session import run_together
 from candlewick.sources.landing import Feeds
 
 MASTER = "master"
@@ -129,9 +128,7 @@ def publish_to_lake(store: Store, feeds: Feeds, dates: Iterable | None = None) -
         lake.publish_feed(rows, store.lake_path(feed))
 
     # The four datasets are independent, so they are written by concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(schemas.FEEDS)) as pool:
-        for future in [pool.submit(publish, feed) for feed in schemas.FEEDS]:
-            future.result()
+    run_together(*[partial(publish, feed) for feed in schemas.FEEDS])
 
 
 # ---------------------------------------------------------------- monthly master data
@@ -267,14 +264,10 @@ def load_candle_dates(
     _add_dates(store, landed)
     known = warehouse.known_candles(warehouse.candle_content(day_rows), store.require(WAREHOUSE, "dim_companies"))
     _check_rejects(warehouse.candle_reject_rows(known), "candle", on_error)
-    # The rejects and the facts are independent writes, run as concurrent Spark jobs.
-    writes = (
-        (warehouse.candle_reject_rows(known), store.path("rejects", "candles")),
-        (warehouse.fact_candle_rows(known), store.path(WAREHOUSE, "fact_candles")),
+    run_together(
+        lambda: lake.replace_partitions(warehouse.candle_reject_rows(known), store.path("rejects", "candles"), dates),
+        lambda: lake.replace_partitions(warehouse.fact_candle_rows(known), store.path(WAREHOUSE, "fact_candles"), dates),
     )
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for future in [pool.submit(lake.replace_partitions, rows, path, dates) for rows, path in writes]:
-            future.result()
     return dates
 
 
@@ -308,16 +301,14 @@ def load_news_dates(
     day_rows = lake.read_lake(spark, store.lake_path("news_feed"), "news_feed", dates)
     _add_dates(store, landed)
 
-    tagged = warehouse.tag_news_rejects(warehouse.select_news_windows(warehouse.news_rows(day_rows), cap))
-    _check_rejects(warehouse.news_reject_rows(tagged), "news", on_error)
-    lake.replace_partitions(warehouse.news_reject_rows(tagged), store.path("rejects", "news"), dates)
-    # The accepted records feed dim_news, dim_topics and both facts; they are computed
-    # once and checkpointed to the shared folder, which cuts their lineage for the writes
-    # that follow and survives the loss of an executor.
-    shared_dir(spark)
-    computed = warehouse.dim_news_rows(tagged).persist(StorageLevel.MEMORY_AND_DISK)
-    news = computed.checkpoint(eager=True)
-    computed.unpersist()
+    # The lake holds every record once, so no copies have to be looked for again.
+    rows = warehouse.news_rows(day_rows)
+    files = lake.stored_once(warehouse.news_files(rows), "news-files")
+    rejects = warehouse.news_reject_rows(rows, cap, files, repeats=False)
+    _check_rejects(rejects, "news", on_error)
+    lake.replace_partitions(rejects, store.path("rejects", "news"), dates)
+    # The accepted records feed dim_news, dim_topics and both facts.
+    news = lake.stored_once(warehouse.dim_news_rows(rows, cap, files, repeats=False), "news")
 
     def write_topic_names() -> None:
         new_topics = warehouse.dim_topics_rows(news, store.warehouse_table("dim_topics"))
@@ -346,10 +337,8 @@ def load_news_dates(
 
     # Dimensions before facts, so that a stop in between leaves no fact without its article
     # or topic. The two outputs of a step don't read each other and are written concurrently.
-    for step in ((write_news, write_topic_names), (write_topics, write_companies)):
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            for future in [pool.submit(write) for write in step]:
-                future.result()
+    run_together(write_news, write_topic_names)
+    run_together(write_topics, write_companies)
     return dates
 
 

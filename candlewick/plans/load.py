@@ -6,17 +6,23 @@ report's plan starts from stored tables rather than from a tree that re-derives
 dependency, and lineage stops at each table. Tables are built on first use, so a
 report only builds the tables it reads; tables that do not depend on each other are
 built at the same time, as concurrent Spark jobs.
+
+A master table's cleaned rows are kept beside it as JSON Lines snapshots by batch date
+(staging/NAME), and the rows that a load rejects with their reason (company_rejects,
+candle_rejects, news_rejects). Exports and daily tables are partitioned by batch date.
 """
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.plans import master, warehouse
+from candlewick.session import run_together
+from candlewick.sources import lake
 from candlewick.sources.landing import Feeds
 
 
@@ -55,37 +61,53 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return self.feeds.spark
 
-    def _table(self, name: str, build, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _table(
+        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = (), beside: Sequence[Callable] = ()
+    ) -> DataFrame:
+        """The named table, built and stored on first use. beside are steps that write what
+        belongs to the same load; they run at the same time."""
         with self._guard:
             lock = self._locks.setdefault(name, threading.Lock())
         with lock:
             if name not in self._tables:
-                self._tables[name] = store_table(build(), f"{self.root}/{name}", partition_by)
+                self._tables[name] = run_together(
+                    lambda: store_table(build(), f"{self.root}/{name}", partition_by), *beside
+                )[0]
         return self._tables[name]
 
     def prefetch(self, *names: str) -> None:
         """Builds the named tables (properties) concurrently, each as its own Spark jobs."""
-        with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            for future in [pool.submit(getattr, self, name) for name in names]:
-                future.result()
+        run_together(*[partial(getattr, self, name) for name in names])
+
+    def _snapshot(self, name: str, rows: Callable[[], DataFrame]) -> Callable[[], None]:
+        """A step that writes a master table's cleaned rows as snapshots by batch date."""
+        return lambda: lake.write_staging_snapshot(lake.with_batch_date(rows()), f"{self.root}/staging/{name}")
 
     # ------------------------------------------------------------ master data
 
     @property
     def regions(self) -> DataFrame:
-        return self._table("regions", lambda: master.load_regions(self.feeds.market_hours))
+        markets = self.feeds.market_hours
+        snapshot = self._snapshot("regions", lambda: master.region_rows(markets))
+        return self._table("regions", lambda: master.load_regions(markets), beside=[snapshot])
 
     @property
     def exchanges(self) -> DataFrame:
-        return self._table("exchanges", lambda: master.load_exchanges(self.feeds.market_hours, self.regions))
+        markets = self.feeds.market_hours
+        snapshot = self._snapshot("exchanges", lambda: master.exchange_rows(markets, self.regions))
+        return self._table("exchanges", lambda: master.load_exchanges(markets, self.regions), beside=[snapshot])
 
     @property
     def industries(self) -> DataFrame:
-        return self._table("industries", lambda: master.load_industries(self.feeds.company_listings))
+        pulls = self.feeds.company_listings
+        snapshot = self._snapshot("industries", lambda: master.industry_rows(pulls))
+        return self._table("industries", lambda: master.load_industries(pulls), beside=[snapshot])
 
     @property
     def sic_industries(self) -> DataFrame:
-        return self._table("sicindustries", lambda: master.load_sic_industries(self.feeds.company_listings))
+        pulls = self.feeds.company_listings
+        snapshot = self._snapshot("sicindustries", lambda: master.sic_rows(pulls))
+        return self._table("sicindustries", lambda: master.load_sic_industries(pulls), beside=[snapshot])
 
     @property
     def tagged_companies(self) -> DataFrame:
@@ -96,11 +118,18 @@ class Warehouse:
             screened = master.screened_companies(self.feeds.company_listings, self.exchanges, self.industries)
             return master.tag_company_rejects(screened, self.sic_industries)
 
-        return build()
+        return self._table("_staging/screened_companies", build)
 
     @property
     def companies_with_provenance(self) -> DataFrame:
-        return self._table("companies", lambda: master.load_companies(self.tagged_companies))
+        def accepted() -> DataFrame:
+            return self.tagged_companies.where("reason IS NULL").drop("reason")
+
+        return self._table(
+            "companies",
+            lambda: master.load_companies(self.tagged_companies),
+            beside=[self._snapshot("companies", accepted), lambda: self.company_rejects],
+        )
 
     @property
     def companies(self) -> DataFrame:
@@ -122,14 +151,15 @@ class Warehouse:
 
     @property
     def exports(self) -> DataFrame:
-        """Every pull's export: each company exported by the pull that first stored it."""
+        """Every pull's export, a folder per pull date: each company is exported by the pull
+        that first stored it."""
 
         def build() -> DataFrame:
             return master.export_companies(
                 self.companies_with_provenance, self.exchanges, self.regions, self.industries, self.sic_industries
             )
 
-        return build()
+        return self._table("exports", build, ["batch_date"])
 
     # ------------------------------------------------------------ warehouse: companies and dates
 
@@ -161,7 +191,12 @@ class Warehouse:
 
     @property
     def fact_candles(self) -> DataFrame:
-        return self._table("fact_candles", lambda: warehouse.fact_candle_rows(self.known_candles), ["batch_date"])
+        return self._table(
+            "fact_candles",
+            lambda: warehouse.fact_candle_rows(self.known_candles),
+            ["batch_date"],
+            beside=[lambda: self.candle_rejects],
+        )
 
     @property
     def candle_rejects(self) -> DataFrame:
@@ -169,20 +204,36 @@ class Warehouse:
 
     # ------------------------------------------------------------ news
 
+    @property
+    def news_rows(self) -> DataFrame:
+        return warehouse.news_rows(self.feeds.news_feed)
+
+    @property
+    def news_files(self) -> DataFrame:
+        """Sizes and id offsets of the landed news files, which decide the window choice."""
+        return self._table("_staging/news_files", lambda: warehouse.news_files(self.news_rows))
+
     @property
     def selected_news(self) -> DataFrame:
-        """Records kept by the window choice, with the reason when one cannot be stored."""
-        selected = warehouse.select_news_windows(warehouse.news_rows(self.feeds.news_feed), self.news_cap)
-        return warehouse.tag_news_rejects(selected)
+        """Records kept by the window choice."""
+        return warehouse.select_news_windows(self.news_rows, self.news_cap, self.news_files)
 
     @property
     def news_rejects(self) -> DataFrame:
-        return self._table("news_rejects", lambda: warehouse.news_reject_rows(self.selected_news))
+        return self._table(
+            "news_rejects", lambda: warehouse.news_reject_rows(self.news_rows, self.news_cap, self.news_files)
+        )
 
     @property
     def news(self) -> DataFrame:
-        """dim_news rows with landed_at and the nested topics and mentions kept for the facts."""
-        return self._table("_staging/news_accepted", lambda: warehouse.dim_news_rows(self.selected_news))
+        """The stored dim_news, with landed_at and the nested topics and mentions that the
+        facts are built from."""
+        return self._table(
+            "dim_news",
+            lambda: warehouse.dim_news_rows(self.news_rows, self.news_cap, self.news_files),
+            ["batch_date"],
+            beside=[lambda: self.news_rejects],
+        )
 
     @property
     def dim_news(self) -> DataFrame:

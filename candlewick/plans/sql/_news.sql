@@ -32,7 +32,7 @@ news_file_offsets AS (
   SELECT batch_date, src_file,
          coalesce(sum(span) OVER (PARTITION BY batch_date ORDER BY src_file
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS file_offset
-  FROM (SELECT batch_date, src_file, max(src_pos) + 1 AS span FROM accepted_news GROUP BY batch_date, src_file)
+  FROM (SELECT batch_date, src_file, max(src_pos) + 1 AS span FROM news_records GROUP BY batch_date, src_file)
 ),
 news AS (
   SELECT (a.batch_date - DATE '1970-01-01')::BIGINT * 100000000000000

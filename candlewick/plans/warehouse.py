@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.text import is_blank
 from candlewick.functions.time import batch_date_of, calendar_columns, crawl_of, time_id_of
-from candlewick.operators.cleaning import INPUT_ORDER, landed_file_buckets, require_columns
+from candlewick.operators.cleaning import INPUT_ORDER, distinct_records, landed_file_buckets, require_columns
 from candlewick.operators.joins import lookup_join
 from candlewick.operators.keys import insert_if_absent, last_per_key, max_id, number_rows
 from candlewick.sources.landing import news_columns, ohlc_columns
@@ -201,16 +201,16 @@ def candle_reject_reason() -> F.Column:
 
 def fact_candle_rows(known: DataFrame) -> DataFrame:
     """Known candles with every required value, keyed to company and date."""
-    return known.where(candle_reject_reason().isNull()).select(
+    return known.where(F.col("vwap").isNotNull() & F.col("trades").isNotNull()).select(
         *[time_id_of(F.col("batch_date")).alias("time_id") if c == "time_id" else F.col(c) for c in FACT_CANDLE_COLUMNS]
     )
 
 
 def candle_reject_rows(known: DataFrame) -> DataFrame:
-    """Known candles lacking a required value, with the reason."""
-    return known.select("ticker", "batch_date", "time_stamp", candle_reject_reason().alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    """Known candles lacking a required value, with the reason. The plain null tests reach
+    the scan, so only these few candles are shuffled and joined."""
+    lacking = known.where(F.col("vwap").isNull() | F.col("trades").isNull())
+    return lacking.select("ticker", "batch_date", "time_stamp", candle_reject_reason().alias("reason"))
 
 
 def unmatched_candle_tickers(content: DataFrame, dim_companies: DataFrame) -> DataFrame:
@@ -240,32 +240,51 @@ def news_rows(news_feed: DataFrame) -> DataFrame:
     )
 
 
-def select_news_windows(rows: DataFrame, cap: int = NEWS_REQUEST_CAP) -> DataFrame:
+def news_files(rows: DataFrame) -> DataFrame:
+    """One row per landed news file: its distinct records (file_records), the size of its
+    crawl's full-day response (crawl_full, null without one) and its first position within
+    the batch date (file_offset).
+
+    Positions follow the date's files in name order, each taking as many as its largest
+    src_pos + 1. Only file names, positions and windows are read, and copies of a record
+    collapse before they are shuffled."""
+    sizes = rows.groupBy("crawl", "batch_date", "src_file").agg(
+        F.count_distinct(F.struct("src_pos")).alias("file_records"),
+        F.bool_or(F.col("request_window") == "full").alias("_full"),
+        (F.max("src_pos") + 1).cast("long").alias("_span"),
+    )
+    earlier = Window.partitionBy("batch_date").orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(
+        "src_file",
+        "file_records",
+        F.max(F.when(F.col("_full"), F.col("file_records"))).over(Window.partitionBy("crawl")).alias("crawl_full"),
+        F.coalesce(F.sum("_span").over(earlier), F.lit(0)).alias("file_offset"),
+    )
+
+
+def select_news_windows(
+    rows: DataFrame, cap: int = NEWS_REQUEST_CAP, files: DataFrame | None = None, repeats: bool = True
+) -> DataFrame:
     """Keeps, per crawl, the full-day response when it holds fewer than cap records, else
     the two half-day responses; a crawl without a full-day response keeps everything.
     cap_reached marks records of half-day files that themselves reached the cap.
 
-    Copies of a delivered record collapse first, in an aggregation that drops them on
-    the map side, so even a record delivered a great many times costs one row after the
-    first shuffle. The records are then shuffled once by crawl; the file sizes and the
-    crawl's choice are windows within that partitioning. A crawl holds at most three
-    capped responses, so its partition stays small whatever the feed grows to."""
+    files is news_files of the whole crawls (taken from rows when not given); rows may then
+    be only some of their records. A stored files table small enough is broadcast, so
+    records are dropped before anything is shuffled. Copies of a delivered record collapse
+    last; without repeats in the rows, that step and its shuffle are left out."""
     window = F.col("request_window")
-    by_file = Window.partitionBy("crawl", "src_file")
-    by_crawl = Window.partitionBy("crawl")
-    records = rows.dropDuplicates(["src_file", "src_pos"]).repartition("crawl")
-    sized = records.withColumn("_file_records", F.count(F.lit(1)).over(by_file))
-    decided = sized.withColumn(
-        "_crawl_full", F.max(F.when(window == "full", F.col("_file_records"))).over(by_crawl)
-    )
+    files = (news_files(rows) if files is None else files).withColumnRenamed("src_file", "_file")
     half = window.isin("am", "pm")
     keep = (
-        F.when(F.col("_crawl_full").isNull(), F.lit(True))
-        .when(F.col("_crawl_full") < cap, F.coalesce(window == "full", F.lit(False)))
+        F.when(F.col("crawl_full").isNull(), F.lit(True))
+        .when(F.col("crawl_full") < cap, F.coalesce(window == "full", F.lit(False)))
         .otherwise(F.coalesce(half, F.lit(False)))
     )
-    cap_reached = F.coalesce(half & (F.col("_file_records") >= cap), F.lit(False))
-    return decided.where(keep).withColumn("cap_reached", cap_reached).drop("_file_records", "_crawl_full")
+    cap_reached = F.coalesce(half & (F.col("file_records") >= cap), F.lit(False))
+    kept = rows.join(files, F.col("src_file").eqNullSafe(F.col("_file"))).where(keep)
+    kept = kept.withColumn("cap_reached", cap_reached).drop("_file", "file_records", "crawl_full")
+    return distinct_records(kept) if repeats else kept
 
 
 def news_reject_reason() -> F.Column:
@@ -279,15 +298,13 @@ def news_reject_reason() -> F.Column:
     )
 
 
-def tag_news_rejects(selected: DataFrame) -> DataFrame:
-    """Selected records with reason set when the warehouse cannot store them."""
-    return selected.withColumn("reason", news_reject_reason())
-
-
-def news_reject_rows(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.col("reason").isNotNull()).select(
-        "src_file", "src_pos", "time_published", "reason", "batch_date"
-    )
+def news_reject_rows(rows: DataFrame, cap: int, files: DataFrame, repeats: bool = True) -> DataFrame:
+    """Selected records that the warehouse cannot store, with the reason. They are picked out
+    before the window choice, so no other article is shuffled."""
+    rejected = rows.withColumn("reason", news_reject_reason()).where(F.col("reason").isNotNull())
+    return select_news_windows(
+        rejected.select("src_file", "src_pos", "time_published", "reason", "batch_date", "request_window"), cap, files, repeats
+    ).select("src_file", "src_pos", "time_published", "reason", "batch_date")
 
 
 def news_id_of(batch_date: F.Column, position: F.Column) -> F.Column:
@@ -297,30 +314,18 @@ def news_id_of(batch_date: F.Column, position: F.Column) -> F.Column:
     return F.unix_date(batch_date).cast("long") * NEWS_IDS_PER_DATE + within
 
 
-def dim_news_rows(tagged: DataFrame) -> DataFrame:
-    """Accepted articles with a news_id and the date key; landed_at, topics and
-    ticker_sentiment ride along for the facts.
+def dim_news_rows(rows: DataFrame, cap: int, files: DataFrame, repeats: bool = True) -> DataFrame:
+    """Selected articles that can be stored, with a news_id and the date key; landed_at,
+    topics and ticker_sentiment ride along for the facts.
 
-    news_id is the date's days since 1970 * 10^14 plus the record's position within it: files
-    of the date in name order, each taking as many positions as its largest src_pos + 1.
-    It depends only on the date's own files, so a rerun of the date gives the same ids,
-    and it needs no window over the date's records."""
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
-    spans = accepted.groupBy("batch_date", "src_file").agg((F.max("src_pos") + 1).alias("_span"))
-    offsets = spans.select(
-        "batch_date",
-        "src_file",
-        F.coalesce(
-            F.sum("_span").over(
-                Window.partitionBy("batch_date").orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_file_offset"),
-    )
-    numbered = lookup_join(accepted, offsets, ["batch_date", "src_file"])
+    news_id is the date's days since 1970 * 10^14 plus the record's position within it (see
+    news_files). It depends only on the date's own files, so a rerun of the date gives the
+    same ids. Records of a file without a dated folder have no date and are left out."""
+    valid = rows.where(news_reject_reason().isNull() & F.col("batch_date").isNotNull())
+    numbered = select_news_windows(valid, cap, files, repeats)
     time_id = time_id_of(F.col("batch_date"))
     return numbered.select(
-        news_id_of(F.col("batch_date"), F.col("_file_offset") + F.col("src_pos")).alias("news_id"),
+        news_id_of(F.col("batch_date"), F.col("file_offset") + F.col("src_pos")).alias("news_id"),
         "src_file",
         "src_pos",
         "batch_date",

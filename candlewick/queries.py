@@ -121,10 +121,14 @@ def company_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder).company_rejects.select("src_file", "src_pos", "ticker", "reason")
 
 
-def export_companies(spark: SparkSession, folder: str) -> DataFrame:
-    """The flattened export of every pull: each company is exported by the pull that
-    first stored it, so the union over pulls lists every stored company once."""
-    return _load(spark, folder).exports.drop("batch_date")
+def export_companies(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
+    """The flattened export of the run_date pull, or of every pull when none is given: each
+    company is exported by the pull that first stored it, so the union over pulls lists
+    every stored company once."""
+    exports = _load(spark, folder).exports
+    if run_date:
+        exports = exports.where(F.col("batch_date") == F.lit(jobs.as_date(run_date)))
+    return exports.drop("batch_date")
 
 
 # ---------------------------------------------------------------- companies in the warehouse

@@ -16,15 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from candlewick import schemas
 from candlewick.functions.time import batch_date_of
 from candlewick.operators.cleaning import RECORD_KEY
-from candlewick.session import shared_dir
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+from candlewick.session import fresh_run_dir, path_exists, shared_dir
 
 
 def replace_partitions(df: DataFrame, path: str, dates: Sequence = ()) -> None:
@@ -53,6 +45,15 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """Writes rows that several outputs need to the shared folder and reads them back. They
+    are computed once, a lost executor costs no earlier step, each output reads only its
+    columns, and a join knows the real size."""
+    path = fresh_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """A stored table with its declared schema, or None when it was never written."""
     if not path_exists(spark, path):

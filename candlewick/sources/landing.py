@@ -17,7 +17,7 @@ from candlewick.functions.numbers import read_double, read_int, round_half_even_
 from candlewick.functions.text import split_exchanges
 from candlewick.functions.time import batch_date_of, parse_published, request_window
 from candlewick.operators.cleaning import distinct_records
-from candlewick.session import use_utc
+from candlewick.session import path_exists, use_utc
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,19 @@ def load_feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(**{name: read_feed(spark, f"{folder}/{name}.parquet", name) for name in schemas.FEEDS})
 
 
+def load_landed_json(spark: SparkSession, folder: str) -> Feeds:
+    """The four feeds from the JSON responses they landed as: folder holds markets/,
+    companies/, ohlc/ and news/, each with yyyy_MM_dd/SHARD/NAME.json. A feed whose folder
+    is missing has no rows."""
+    use_utc(spark)
+
+    def feed(name: str) -> DataFrame:
+        path = f"{folder.rstrip('/')}/{schemas.LAKE_DATASETS[name]}"
+        return read_landed_json(spark, path, name) if path_exists(spark, path) else spark.createDataFrame([], schemas.FEEDS[name])
+
+    return Feeds(**{name: feed(name) for name in schemas.FEEDS})
+
+
 # The key holding the record array in each feed's response; the company response is a
 # bare array, and a bare array is accepted for every feed.
 RESPONSE_KEYS = {
