@@ -262,5 +262,6 @@ def one_per_class(documents: DataFrame, threshold: float = THRESHOLD) -> DataFra
     rows with the same doc_id and text one stays."""
     _, texts = classify(documents, threshold)
     kept = texts.groupBy("root").agg(F.min(F.struct("at", "key")).alias("k")).select(F.col("k.key").alias("_key"), F.col("k.at").alias("_at"))
-    marked = documents.withColumns({"_key": text_key(F.col("text")), "_at": row_id(F.col("doc_id"))})
-    return marked.join(kept, ["_key", "_at"], "left_semi").dropDuplicates(["_key", "_at"]).select(*documents.columns)
+    marked = documents.select(F.struct("*").alias("row"), text_key(F.col("text")).alias("_key"), row_id(F.col("doc_id")).alias("_at"))
+    # Merged at every size, as the kept rows outgrow any broadcast; repeats then go without another shuffle.
+    return marked.join(kept.hint("merge"), ["_key", "_at"], "left_semi").dropDuplicates(["_key", "_at"]).select("row.*")
