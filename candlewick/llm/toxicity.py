@@ -34,7 +34,8 @@ SENTENCES_PER_KIND = 6000
 CHAIN = 64
 # Log-likelihood ratio that a token's link with toxic documents must reach (p < 1e-6).
 EVIDENCE = 25.0
-TOKENS_AT_ONCE = 400_000
+# Tokens that are scored together: each takes up to 64 steps of a padded chain.
+TOKENS_AT_ONCE = 40_000
 SCORE = "struct<score: double, spans: array<struct<start: int, end: int>>>"
 
 
@@ -71,27 +72,35 @@ class Chains:
         return out
 
 
-def marginals(odds: np.ndarray, inside: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(odds: np.ndarray, inside: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward-backward over all chains at once. odds: each step's own odds of being toxic;
     inside: which steps exist; moves: weights of going from one label to the next. Returns the
-    probability that each step is toxic, and the expected number of moves of each kind."""
+    probability that each step is toxic, and the forward and backward messages."""
     steps, n = odds.shape
-    own = np.stack([np.ones_like(odds), odds], axis=-1)
-    forward = np.empty((steps, n, 2))
-    message = own[0]
+    forward, backward = np.empty((steps, n, 2)), np.ones((steps, n, 2))
     for t in range(steps):
-        if t:
-            message = (forward[t - 1] @ moves) * own[t]
+        message = forward[t - 1] @ moves if t else np.ones((n, 2))
+        message[:, 1] *= odds[t]
         forward[t] = message / message.sum(axis=1, keepdims=True)
-    backward = np.ones((steps, n, 2))
     for t in range(steps - 1, 0, -1):
-        message = (own[t] * backward[t]) @ moves.T
+        message = backward[t].copy()
+        message[:, 1] *= odds[t]
+        message = message @ moves.T
         backward[t - 1] = np.where(inside[t][:, None], message / message.sum(axis=1, keepdims=True), 1.0)
-    toxic = forward * backward
-    toxic = toxic[..., 1] / toxic.sum(axis=-1)
-    pairs = forward[:-1, :, :, None] * moves * (own[1:] * backward[1:])[:, :, None, :]
-    pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-    return toxic, (pairs * inside[1:, :, None, None]).sum(axis=(0, 1))
+    toxic = forward[..., 1] * backward[..., 1]
+    return toxic / (toxic + forward[..., 0] * backward[..., 0]), forward, backward
+
+
+def expected_moves(odds: np.ndarray, inside: np.ndarray, moves: np.ndarray, forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    """The expected number of moves from each label to each, given the messages."""
+    total = np.zeros((2, 2))
+    for t in range(1, len(odds)):
+        after = backward[t].copy()
+        after[:, 1] *= odds[t]
+        pairs = forward[t - 1][:, :, None] * moves * after[:, None, :]
+        pairs /= pairs.sum(axis=(1, 2), keepdims=True)
+        total += pairs[inside[t]].sum(axis=0)
+    return total
 
 
 def ends_chain(word: str) -> bool:
@@ -183,7 +192,9 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40) -> ToxicityModel:
     step_w, step_m = np.full(FEATURES, 1e-8), np.full((2, 2), 1e-8)
     for _ in range(rounds):  # gradient ascent on the likelihood, each weight at its own pace
         own = weights[0] + np.bincount(token, weights[feature], len(words))
-        toxic_now, pairs = marginals(chains.lay(np.exp(np.clip(own, -30, 30)), 1.0), inside, np.exp(moves))
+        odds = chains.lay(np.exp(np.clip(own, -30, 30)), 1.0)
+        toxic_now, *messages = marginals(odds, inside, np.exp(moves))
+        pairs = expected_moves(odds, inside, np.exp(moves), *messages)
         missed = truth - toxic_now[chains.step, chains.chain]
         gradient = np.bincount(feature, missed[token], FEATURES) - 0.02 * weights
         gradient[0] = missed.sum()

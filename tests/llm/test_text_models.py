@@ -37,11 +37,15 @@ def test_classifiers_take_odd_and_empty_tables(spark, odd_folder):
 
 def test_marginals_equal_the_sum_over_all_labellings():
     odds, moves = np.array([[0.5], [3.0], [0.2], [1.5]]), np.array([[2.0, 0.5], [0.7, 3.0]])
-    total, toxic = 0.0, np.zeros(4)
+    total, toxic, moved = 0.0, np.zeros(4), np.zeros((2, 2))
     for path in np.ndindex(2, 2, 2, 2):
         weight = np.prod([odds[t, 0] if y else 1.0 for t, y in enumerate(path)]) * np.prod([moves[a, b] for a, b in zip(path, path[1:])])
         total, toxic = total + weight, toxic + weight * np.array(path)
-    assert np.allclose(toxicity.marginals(odds, np.ones((4, 1), bool), moves)[0][:, 0], toxic / total)
+        np.add.at(moved, (path[:-1], path[1:]), weight)
+    inside = np.ones((4, 1), bool)
+    found, *messages = toxicity.marginals(odds, inside, moves)
+    assert np.allclose(found[:, 0], toxic / total)
+    assert np.allclose(toxicity.expected_moves(odds, inside, moves, *messages), moved / total)
 
 
 def test_toxic_spans_are_offsets(spark, small_folder):
