@@ -5,18 +5,20 @@ documents hold it. Each consistent weighted sample picks one run so that two tex
 the same with a probability of exactly their weighted Jaccard similarity. ROWS samples form a
 band, and texts that share a band are candidates.
 
-Within a band's bucket, every text is compared with one leader, the text that meets most
-others across all its buckets, and not with every other text. Texts that merely share a
-frequent passage meet in buckets too, under leaders they have nothing to do with. So texts
-are also grouped by each two buckets they share, where such chance company is rare. The number
-of comparisons thus follows the number of texts. Pairs that reach the threshold by their whole
-texts are links, and the connected texts are a class. Copies of a text share its class from
-the start and are never compared.
+Within a band's bucket, every text is first compared with one leader, the text that meets most
+others across all its buckets. Texts that merely share a frequent passage meet in buckets too,
+under leaders they have nothing to do with. So texts are also grouped by each two buckets they
+share, where such chance company is rare. Pairs that reach the threshold by their whole texts
+are links, and the connected texts are a class.
+
+This joins most near copies by as many comparisons as there are texts. Then every pair that shares
+a bucket and is still in different classes is compared too, a block of texts against another at a
+time. Copies of a text share its class from the start and are never compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -29,6 +31,8 @@ from candlewick.llm.common import WordMemory, stored
 SHINGLE = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 10, 3
+# Texts of a bucket in a block, about: one task holds two blocks at a time.
+TEXTS_AT_ONCE = 500
 # A run of words is frequent if this share of documents holds it. Only frequent runs weigh less,
 # down to 1 - DAMPING if all hold them: more would part near copies of which there are many.
 FREQUENT, DAMPING = 0.01, 0.25
@@ -186,11 +190,14 @@ def leader_pairs(rows: DataFrame, popularity: DataFrame) -> DataFrame:
     return rows.join(leaders.where("size > 1"), "bucket").where("key != leader").select("key", "leader")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """texts: key and bands. The pairs (key, leader) to compare, each once."""
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """texts: key and bands. Each key with its buckets that hold others too, and their count."""
     each = texts.select("key", F.explode("bands").alias("bucket"))
-    shared = each.join(each.groupBy("bucket").count().where("count > 1"), "bucket")
-    shared = stored(shared, "shared-bands")
+    return each.join(each.groupBy("bucket").count().where("count > 1"), "bucket")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """The pairs (key, leader) to compare first, each once."""
     popularity = stored(shared.groupBy("key").agg(F.sum("count").alias("popularity")), "popularity")
     crowded = shared.where("count > 2").groupBy("key").agg(F.sort_array(F.collect_set("bucket")).alias("b"))
     both = F.flatten(F.transform("b", lambda x, i: F.transform(F.slice("b", i + 2, BANDS), lambda y: F.xxhash64(x, y))))
@@ -198,6 +205,51 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return pairs.union(leader_pairs(crowded.select("key", F.explode(both).alias("bucket")), popularity)).distinct()
 
 
+def block_links(weigh: Weigher, threshold: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Compares every text of a block that is `outside` with every other row's text, and returns one
+    link to each root that it reaches."""
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        outside, others, links = block[block["outside"]], block[~block["outside"]], []
+        if len(outside) and len(others):
+            keys, roots = others["key"].to_numpy(), others["root"].to_numpy()
+            weighed = [weigh(t) for t in others["text"]]
+            starts = np.cumsum([0, *(len(runs) for runs, _ in weighed[:-1])])
+            known, column = np.unique(np.concatenate([runs for runs, _ in weighed]), return_inverse=True)
+            weight = np.concatenate([weights for _, weights in weighed])
+            total, own = np.add.reduceat(weight, starts), np.zeros(len(known))
+            for key, root, text in zip(outside["key"], outside["root"], outside["text"]):
+                runs, weights = weigh(text)
+                at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+                held = known[at] == runs
+                own[at[held]] = weights[held]
+                shared = np.add.reduceat(np.minimum(own[column], weight), starts)
+                own[at[held]] = 0
+                near = (shared / (weights.sum() + total - shared) >= threshold) & (roots != root)
+                links += [(key, leader) for leader in dict(zip(roots[near], keys[near])).values()]
+        return pd.DataFrame(links, columns=["key", "leader"])
+
+    return compare
+
+
+def parted_blocks(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """roots: key and root. The texts of each bucket with several roots in blocks (bucket, i, j), so
+    that each text outside the bucket's largest class, `outside`, meets every text of the bucket.
+    A bucket of two texts has no pair left to compare."""
+    members = stored(shared.where("count > 2").join(roots, "key"), "bucket-members")
+    sizes = members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
+    parts = members.join(largest, "bucket").selectExpr(
+        "*",
+        f"cast(ceil(count / {TEXTS_AT_ONCE}) AS int) AS all_parts",
+        f"cast(ceil((count - main.n) / {TEXTS_AT_ONCE}) AS int) AS outside_parts",
+    )
+    met = "transform(sequence(0, outside_parts - 1), i -> struct(i, pmod(hash(key), all_parts) AS j, false AS outside))"
+    meets = "transform(sequence(0, all_parts - 1), j -> struct(pmod(hash(key), outside_parts) AS i, j, true AS outside))"
+    placed = parts.selectExpr("bucket", "key", "root", f"explode(if(root = main.root, {met}, concat({met}, {meets}))) AS b")
+    return placed.select("bucket", "key", "root", "b.*")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """links: key and leader. Every linked key with `root`, the lowest key it is connected to.
 
@@ -233,19 +285,25 @@ def classify(documents: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFr
     a root."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     frequent = frequent_shingles(texts)
-    rows = stored(
-        texts.select(text_key(F.col("text")).alias("key"), row_id(F.col("doc_id")).alias("at"), band_values(F.col("text"), frequent).alias("bands")),
-        "text-bands",
-    )
+    keyed = texts.select(text_key(F.col("text")).alias("key"), row_id(F.col("doc_id")).alias("at"), "text")
+    rows = stored(keyed.select("key", "at", band_values(F.col("text"), frequent).alias("bands")), "text-bands")
     distinct = stored(rows.groupBy("key").agg(F.min("at").alias("at"), F.first("bands").alias("bands")), "distinct-texts")
-    pairs = stored(candidate_pairs(distinct), "candidate-pairs")
+
+    def classes(roots: DataFrame) -> DataFrame:
+        return distinct.select("key", "at").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+
+    shared = stored(shared_bands(distinct), "shared-bands")
+    pairs = stored(candidate_pairs(shared), "candidate-pairs")
+    # Every text that shares a bucket is in one of these pairs.
     wanted = pairs.select("key").union(pairs.select("leader")).distinct().join(distinct.select("key", "at"), "key")
-    keyed = texts.select(text_key(F.col("text")).alias("key"), row_id(F.col("doc_id")).alias("at"), "text")
     whole = stored(keyed.join(wanted, ["key", "at"], "left_semi").dropDuplicates(["key", "at"]).select("key", "text"), "candidate-texts")
     compared = pairs.join(whole, "key").join(whole.toDF("leader", "leader_text"), "leader")
-    links = compared.where(similarity(F.col("text"), F.col("leader_text"), frequent) >= threshold).select("key", "leader")
-    classes = distinct.select("key", "at").join(connected(links), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    return rows.select("key", "at"), stored(classes, "text-classes")
+    roots = connected(compared.where(similarity(F.col("text"), F.col("leader_text"), frequent) >= threshold).select("key", "leader"))
+    blocks = stored(parted_blocks(shared, classes(roots).select("key", "root")), "parted-blocks")
+    in_blocks = blocks.join(whole, "key").groupBy("bucket", "i", "j")
+    more = in_blocks.applyInPandas(block_links(Weigher(frequent), threshold), "key string, leader string")
+    roots = connected(roots.toDF("key", "leader").union(more))
+    return rows.select("key", "at"), stored(classes(roots), "text-classes")
 
 
 def duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

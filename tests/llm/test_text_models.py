@@ -72,6 +72,28 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.duplicate_classes(documents.limit(0)).count() == 0
 
 
+def test_a_large_group_of_edited_copies_equals_all_pairs(spark):
+    text, pick, texts = made_up(50, 300), random.Random(51), []
+    for i in range(600):  # made-up edits: each copy has other words replaced
+        copy = list(text)
+        for k in pick.sample(range(300), 4 + i % 5):
+            copy[k] = f"new{i}x{k}"
+        texts.append(" ".join(copy))
+    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    weigh = near_duplicates.Weigher(near_duplicates.frequent_shingles(documents))
+    weighed = [weigh(t) for t in texts]
+    every, column = np.unique(np.concatenate([runs for runs, _ in weighed]), return_inverse=True)
+    held, weight = np.zeros((600, len(every)), np.float32), np.zeros(len(every), np.float32)
+    held[np.repeat(np.arange(600), [len(runs) for runs, _ in weighed]), column] = 1
+    weight[column] = np.concatenate([weights for _, weights in weighed])
+    shared, total = (held * weight) @ held.T, held @ weight
+    near, want = shared / (total[:, None] + total - shared) >= near_duplicates.THRESHOLD, np.arange(600)
+    while (lower := np.where(near, want, 600).min(axis=1)).tolist() != want.tolist():
+        want = lower
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(documents).collect()}
+    assert len(set(want)) < 600 and [got[i] for i in range(600)] == want.tolist()
+
+
 def test_replaced_words_do_not_hide_a_benchmark_passage(spark):
     passages = [made_up(1000 + i, 30) for i in range(5)]
     altered = list(passages[0])
