@@ -4,7 +4,8 @@ A mask keeps some of a run's words and ignores the others. The kept words are ha
 together, so two runs meet even if they differ at ignored places. Each hit of a document's
 hash among the benchmark's fixes how the two texts line up. The whole benchmark passage is
 then compared with the document along that line, word by word, and the stretch with the
-most agreement is reported if it is long enough.
+most agreement is reported if it is long enough, or else the whole line if four fifths of the
+passage agree.
 
 The benchmark is searched in blocks of bounded size, each sent to all tasks. Documents are
 neither shuffled nor joined, so a passage that very many of them hold costs no more there
@@ -26,6 +27,8 @@ from candlewick.llm.common import WordMemory, plain_word
 
 # Each keeps six words. One of them meets an overlap of 13 words with any two words replaced.
 MASKS = ["111111", "11101011", "1101000111", "110010100011"]
+# Also for passages of up to SHORT words: with these, one meets any of them in which a fifth is replaced.
+SHORT_MASKS, SHORT = ["1111", "11011"], 15
 # Words that must agree for an overlap to count, or all but a fifth of a shorter passage.
 LEAST_WORDS = 12
 # Benchmark words that one block holds at most: about 100 MB of seeds in each task.
@@ -76,7 +79,7 @@ class Block:
         found = [
             np.stack([h := seed_hashes(p, m), np.full(len(h), i, np.uint64), np.arange(len(h), dtype=np.uint64)])
             for i, p in enumerate(self.passages)
-            for m in MASKS
+            for m in (MASKS + SHORT_MASKS if len(p) <= SHORT else MASKS)
         ]
         seeds = np.concatenate([np.empty((3, 0), np.uint64), *found], axis=1)
         self.hashes, self.item, self.at = seeds[:, np.argsort(seeds[0], kind="stable")]
@@ -86,7 +89,7 @@ class Block:
     def overlaps(self, words: np.ndarray) -> list[dict]:
         """Each passage's longest overlap with a document."""
         lines = set()
-        for mask in MASKS:
+        for mask in MASKS + SHORT_MASKS:
             hashes = seed_hashes(words, mask)
             for place in np.nonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])[0]:
                 low, high = np.searchsorted(self.hashes, hashes[place], "left"), np.searchsorted(self.hashes, hashes[place], "right")
@@ -98,6 +101,8 @@ class Block:
             agrees = passage[begin:end] == words[begin + shift : end + shift]
             first, last = best_stretch(agrees)
             n = int(agrees[first:last].sum())
+            if n < LEAST_WORDS and 5 * int(agrees.sum()) >= 4 * len(passage):  # replaced words near the ends
+                first, last, n = 0, len(agrees), int(agrees.sum())
             if n >= min(LEAST_WORDS, 0.8 * len(passage)) and n > best.get(item, {"agreeing": 0})["agreeing"]:
                 best[item] = {"item_id": self.ids[item], "start": begin + first + shift, "words": last - first, "agreeing": n}
         return list(best.values())

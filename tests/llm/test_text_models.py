@@ -107,6 +107,19 @@ def test_replaced_words_do_not_hide_a_benchmark_passage(spark):
     assert contamination.find_overlaps(documents, benchmark.limit(0)).count() == 0
 
 
+def test_words_replaced_near_the_ends_do_not_hide_a_short_passage(spark):
+    passage = made_up(2000, 15)
+    places = [(2, 12), (1, 7, 13), *((i, i + 5, i + 10) for i in range(5)), (3, 7, 11)]
+    texts = []
+    for replaced in places:  # made-up edits
+        altered = ["other" if i in replaced else w for i, w in enumerate(passage)]
+        texts.append(" ".join(made_up(1, 20) + altered + made_up(2, 20)))
+    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(passage))], "item_id long, text string")
+    found = {r.doc_id: (r.start, r.words, r.agreeing) for r in contamination.find_overlaps(documents, benchmark).collect()}
+    assert found[0] == (20, 15, 13) and found[1] == (20, 15, 12) and len(found) == len(places)
+
+
 def test_fingerprints_stay_alike_when_texts_do(spark):
     text = " ".join(made_up(7, 600))
     others = [text, text[:2000] + "inserted " + text[2000:], " ".join(made_up(8, 600)), "", None]
