@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import contamination, language_model, near_duplicates, packing, quality, shards, toxicity, url_filter
-from candlewick.llm.common import text_remainder
+from candlewick.llm import contamination, language_model, near_duplicates, overlap_join, packing, quality, resampling, shards, toxicity, url_filter, vector_codes
+from candlewick.llm.common import stored, text_remainder
 from candlewick.llm.tokens import default_tokenizer
 
 # Host, path and action of each rule that page urls are judged by.
@@ -19,6 +19,7 @@ URL_RULES = """
         ('org', '/fr/', 'allow')
     AS rules(host, path, action)
 """
+LABEL_SALTS = 16
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +87,26 @@ def loss_differences(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of near copies it belongs to."""
     return near_duplicates.duplicate_classes(table(spark, folder, "documents"))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lowest doc_id that is connected to it by texts sharing nine tenths
+    of their runs of three words."""
+    return overlap_join.components(table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by how much its words look like the benchmark's, and the tenth of the
+    documents that is drawn by these weights, ranked."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector's code and error, its label's total error, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(table(spark, folder, "embeddings"))
+    coded = stored(coded, "coded-vectors").withColumn("salt", F.pmod(F.hash("vec_id"), F.lit(LABEL_SALTS)))
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    # One label may hold most vectors, so each total is there once a salt.
+    totals = totals.select(F.col("label").alias("of"), "label_error", F.explode(F.sequence(F.lit(0), F.lit(LABEL_SALTS - 1))).alias("part"))
+    joined = coded.join(totals, F.col("label").eqNullSafe(F.col("of")) & (F.col("salt") == F.col("part")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
