@@ -3,12 +3,14 @@ store, and writes or shows the resulting rows.
 
     python -m candlewick QUERY FOLDER [--set NAME=VALUE ...] [--out PATH] [--format parquet|json|csv]
     python -m candlewick JOB FOLDER --store PATH --date YYYY-MM-DD [--json] [--set NAME=VALUE ...]
+    python -m candlewick warehouse_backfill FOLDER --store PATH [--json] [--set from_date=YYYY-MM-DD ...]
     spark-submit --py-files candlewick.zip candlewick/__main__.py QUERY FOLDER [--out PATH]
 
 QUERY is a function of candlewick.queries (for example avg_volume_by_sector), FOLDER
 holds market_hours.parquet, company_listings.parquet, ohlc_feed.parquet and
-news_feed.parquet. With --store, JOB is monthly_company_refresh, daily_candle_load or
-daily_news_load; it adds one date to the tables under PATH. With --json, FOLDER holds the
+news_feed.parquet. With --store, JOB is monthly_company_refresh, company_history,
+daily_candle_load or daily_news_load; it adds one date to the tables under PATH, and
+warehouse_backfill adds every landed date or those of a range. With --json, FOLDER holds the
 landed JSON responses under markets/, companies/, ohlc/ and news/. --set gives a query
 or job one of its other parameters. Without --out the first rows are shown.
 """
@@ -22,14 +24,16 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import SparkSession
 
 from candlewick import queries
-from candlewick.plans import jobs
+from candlewick.plans import backfill, history, jobs
 from candlewick.sources import landing
 
 DATED_JOBS = {
     "monthly_company_refresh": jobs.monthly_company_refresh,
     "daily_candle_load": jobs.daily_candle_load,
     "daily_news_load": jobs.daily_news_load,
+    "company_history": history.add_company_pull,
 }
+RANGE_JOBS = {"warehouse_backfill": backfill.warehouse_backfill}
 
 
 def named_queries() -> dict:
@@ -64,16 +68,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the rows here instead of showing them")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = parser.parse_args(argv)
-    if args.store and (args.name not in DATED_JOBS or not args.date):
-        parser.error(f"--store needs --date and one of {', '.join(DATED_JOBS)}")
+    if args.store and not (args.name in DATED_JOBS and args.date or args.name in RANGE_JOBS and not args.date):
+        parser.error(f"--store needs --date and one of {', '.join(DATED_JOBS)}, or no --date and {', '.join(RANGE_JOBS)}")
     if not args.store and (args.date or args.json):
         parser.error("--date and --json go with --store")
 
     spark = SparkSession.builder.appName(f"candlewick {args.name}").getOrCreate()
     if args.store:
-        job = DATED_JOBS[args.name]
+        job = DATED_JOBS.get(args.name) or RANGE_JOBS[args.name]
         feeds = (landing.load_landed_json if args.json else landing.load_feeds)(spark, args.folder)
-        result = job(jobs.Store(spark, args.store), feeds, args.date, **parameters(job, args.set))
+        dates = [args.date] if args.date else []
+        result = job(jobs.Store(spark, args.store), feeds, *dates, **parameters(job, args.set))
     else:
         query = available[args.name]
         result = query(spark, args.folder, **parameters(query, args.set))

@@ -85,7 +85,7 @@ def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
-def _dated(df: DataFrame, day: dt.date) -> DataFrame:
+def rows_of_date(df: DataFrame, day: dt.date) -> DataFrame:
     """Rows of one batch date. The folder test is a plain substring match that the scan
     can use to skip row groups; the batch date test then decides exactly."""
     folder = f"/{day:%Y_%m_%d}/"
@@ -154,12 +154,15 @@ def monthly_company_refresh(
     day = as_date(run_date)
     landed_by = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
     markets = feeds.market_hours.where(F.col("landed_at") < F.lit(landed_by))
-    pull = _dated(feeds.company_listings, day)
+    pull = rows_of_date(feeds.company_listings, day)
 
     _snapshot(store, "regions", master.region_rows(markets), day)
     regions = _insert(store, "regions", master.load_regions(markets, store.master_table("regions")))
     _snapshot(store, "exchanges", master.exchange_rows(markets, regions), day)
     exchanges = _insert(store, "exchanges", master.load_exchanges(markets, regions, store.master_table("exchanges")))
+    # A rerun must not accept companies by exchanges that only a later crawl named.
+    named = master.exchange_rows(markets, regions).select("exchange_name").distinct()
+    exchanges = exchanges.join(named, "exchange_name", "left_semi")
     _snapshot(store, "industries", master.industry_rows(pull), day)
     industries = _insert(store, "industries", master.load_industries(pull, store.master_table("industries")))
     _snapshot(store, "sicindustries", master.sic_rows(pull), day)
@@ -277,7 +280,7 @@ def daily_candle_load(
     """One batch date's candle files, whenever they landed, into the lake, dim_time and
     fact_candles. Returns that date's fact_candles rows."""
     day = as_date(batch_date)
-    load_candle_dates(store, _dated(feeds.ohlc_feed, day), on_error=on_error)
+    load_candle_dates(store, rows_of_date(feeds.ohlc_feed, day), on_error=on_error)
     facts = store.require(WAREHOUSE, "fact_candles")
     return facts.where(F.col("batch_date") == F.lit(day)).select(*warehouse.FACT_CANDLE_COLUMNS)
 
@@ -352,6 +355,6 @@ def daily_news_load(
     """One batch date's news crawl, whenever its files landed, through window choice,
     validation, the dimensions and both facts. Returns that date's dim_news rows."""
     day = as_date(batch_date)
-    load_news_dates(store, _dated(feeds.news_feed, day), cap, on_error=on_error)
+    load_news_dates(store, rows_of_date(feeds.news_feed, day), cap, on_error=on_error)
     news = store.require(WAREHOUSE, "dim_news")
     return news.where(F.col("batch_date") == F.lit(day)).select(*warehouse.DIM_NEWS_COLUMNS)

@@ -20,6 +20,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick import schemas
 from candlewick.plans import master, warehouse
 from candlewick.session import run_together
 from candlewick.sources import lake
@@ -278,3 +279,12 @@ class Warehouse:
             "fact_news_topics": self.fact_news_topics,
             "fact_news_companies": self.fact_news_companies,
         }
+
+
+def load_published(spark: SparkSession, lake_root: str, root: str) -> Warehouse:
+    """All master and warehouse tables, loaded under root from the feeds' datasets in a lake."""
+    feeds = {name: lake.read_published(spark, f"{lake_root}/{dataset}", name) for name, dataset in schemas.LAKE_DATASETS.items()}
+    loaded = Warehouse(Feeds(**feeds), root)
+    loaded.master_tables()
+    loaded.warehouse_tables()
+    return loaded

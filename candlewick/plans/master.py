@@ -157,10 +157,9 @@ def load_sic_industries(company_listings: DataFrame, stored: DataFrame | None =
     return kept.select(*SIC_COLUMNS)
 
 
-def screened_companies(company_listings: DataFrame, exchanges: DataFrame, industries: DataFrame) -> DataFrame:
-    """Company records that are complete after cleaning, listed in US dollars on NYSE or
-    NASDAQ, and matched to an exchange and an industry; in company_ column names, with
-    their provenance."""
+def listed_companies(company_listings: DataFrame) -> DataFrame:
+    """Company records that are complete after cleaning and listed in US dollars on NYSE or
+    NASDAQ; in company_ column names, with their provenance."""
     rows = company_listings.select(
         *INPUT_ORDER,
         batch_date_of(F.col("src_file")).alias("batch_date"),
@@ -188,7 +187,12 @@ def screened_companies(company_listings: DataFrame, exchanges: DataFrame, indust
     ]
     rows = blanks_to_null(rows, text).withColumn("company_sic_id", read_int(F.col("company_sic_id")))
     rows = drop_incomplete(rows, [*text, "company_is_delisted"])
-    rows = rows.where(F.col("exchange").isin(*LISTED_EXCHANGES) & (F.col("company_currency") == LISTED_CURRENCY))
+    return rows.where(F.col("exchange").isin(*LISTED_EXCHANGES) & (F.col("company_currency") == LISTED_CURRENCY))
+
+
+def screened_companies(company_listings: DataFrame, exchanges: DataFrame, industries: DataFrame) -> DataFrame:
+    """Listed companies matched to an exchange and an industry."""
+    rows = listed_companies(company_listings)
     exchange_ids = exchanges.select(F.col("exchange_name").alias("exchange"), F.col("exchange_id").alias("company_exchange_id"))
     industry_ids = industries.select(
         F.col("industry_name").alias("industry"),

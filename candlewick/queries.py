@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import distinct_records
 from candlewick import schemas
-from candlewick.plans import insights, jobs, reports, warehouse
+from candlewick.plans import backfill, history, insights, jobs, prediction, reports, signals, warehouse
 from candlewick.plans.load import Warehouse
 from candlewick.session import fresh_run_dir
 from candlewick.sources import lake, landing
@@ -351,6 +351,30 @@ def topic_price_impact(spark: SparkSession, folder: str) -> DataFrame:
     return insights.topic_price_impact(load.fact_candles, load.news_company_entries, load.news_topic_entries)
 
 
+def ticker_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, its volatility, sensitivity to the market and deepest fall."""
+    return signals.ticker_risk_profile(_load(spark, folder).fact_candles)
+
+
+def daily_market_brief(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """Per trading date, the biggest gainers and losers, each with the news behind it."""
+    load = _load(spark, folder)
+    return signals.daily_market_brief(load.fact_candles, load.news_company_entries, load.current_companies, top)
+
+
+def next_session_model(spark: SparkSession, folder: str, split_date: str = "2025-08-29") -> DataFrame:
+    """How likely each ticker's next close is higher, by a model of the sessions up to split_date. The
+    model is saved under the shared folder."""
+    load = _load(spark, folder)
+    path = fresh_run_dir(spark, "next-session-model")
+    return prediction.next_session_model(load.fact_candles, load.news_company_entries, split_date, path)
+
+
+def next_session_losses(spark: SparkSession, folder: str, split_date: str = "2025-08-29") -> DataFrame:
+    """The next-session model's log loss on known and on later sessions, beside a constant guess's."""
+    return prediction.model_losses(next_session_model(spark, folder, split_date))
+
+
 # ---------------------------------------------------------------- feed health and listing changes
 
 
@@ -393,6 +417,21 @@ def monthly_company_refresh(spark: SparkSession, folder: str, run_date: str | No
     return out
 
 
+def company_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every company's versions with the dates they held, from all pulls added in order to a
+    fresh store."""
+    feeds, store = landing.load_feeds(spark, folder), _store(spark, "history")
+    for day in jobs.pull_dates(feeds):
+        history.add_company_pull(store, feeds, day)
+    return history.stored_history(store)
+
+
+def warehouse_backfill(spark: SparkSession, folder: str, from_date: str | None = None, to_date: str | None = None) -> DataFrame:
+    """Loads every landed date, or those of a range, into a fresh store and accounts for every
+    candle and news record."""
+    return backfill.warehouse_backfill(_store(spark, "backfill"), landing.load_feeds(spark, folder), from_date, to_date)
+
+
 def _store_with_companies(spark: SparkSession, folder: str, label: str) -> tuple[jobs.Store, landing.Feeds]:
     """A fresh store whose dim_companies holds every pull's versions."""
     feeds = landing.load_feeds(spark, folder)

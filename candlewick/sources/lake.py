@@ -122,6 +122,11 @@ def read_lake(spark: SparkSession, path: str, feed: str, dates: Sequence | None
     return df.drop("batch_date")
 
 
+def read_published(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """A whole lake dataset; one that nothing was published to has no rows."""
+    return read_lake(spark, path, feed) if path_exists(spark, path) else spark.createDataFrame([], schemas.FEEDS[feed])
+
+
 LAKE_SUMMARY_COLUMNS = ["dataset", "batch_date", "records", "files"]
 
 

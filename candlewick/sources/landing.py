@@ -46,15 +46,15 @@ def load_feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(**{name: read_feed(spark, f"{folder}/{name}.parquet", name) for name in schemas.FEEDS})
 
 
-def load_landed_json(spark: SparkSession, folder: str) -> Feeds:
+def load_landed_json(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> Feeds:
     """The four feeds from the JSON responses they landed as: folder holds markets/,
-    companies/, ohlc/ and news/, each with yyyy_MM_dd/SHARD/NAME.json. A feed whose folder
-    is missing has no rows."""
+    companies/, ohlc/ and news/, each with yyyy_MM_dd/SHARD/NAME.json, or any folders that a
+    manifest names (see read_landed_json). A feed whose folder is missing has no rows."""
     use_utc(spark)
 
     def feed(name: str) -> DataFrame:
         path = f"{folder.rstrip('/')}/{schemas.LAKE_DATASETS[name]}"
-        return read_landed_json(spark, path, name) if path_exists(spark, path) else spark.createDataFrame([], schemas.FEEDS[name])
+        return read_landed_json(spark, path, name, manifest) if path_exists(spark, path) else spark.createDataFrame([], schemas.FEEDS[name])
 
     return Feeds(**{name: feed(name) for name in schemas.FEEDS})
 
@@ -83,7 +83,8 @@ CANDLE_KEYS = {
     "otc": ("otc", "boolean"),
 }
 
-# News request windows by landed file name: the times of day of time_from and time_to.
+# News request windows by landed file name: the times of day of time_from and time_to, for records
+# that don't say so themselves.
 NEWS_FILE_WINDOWS = {"full": ("0000", "2359"), "am": ("0000", "1200"), "pm": ("1201", "2359")}
 
 
@@ -92,18 +93,25 @@ def _payload_fields(feed: str) -> list:
     return [f for f in schemas.FEEDS[feed].fields if f.name not in landing_cols]
 
 
-def read_landed_json(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def read_landed_json(spark: SparkSession, path: str, feed: str, manifest: DataFrame | None = None) -> DataFrame:
     """Landed JSON responses as a landing table: one row per record, with src_file (the
     file), src_pos (the record's position in its array) and landed_at (the file's
     modification time). A response is a bare array or an object holding the array under
     the feed's key; a response without that key gives no rows. Each file is one
-    response, read whole by one task and bounded by the request cap."""
+    response, read whole by one task and bounded by the request cap.
+
+    Responses that were moved or copied have lost their names and times. A manifest keeps them: one
+    row per response with `folder`, the name of the folder that holds it alone, and its
+    src_file and landed_at. Responses that the manifest doesn't name are left out."""
     use_utc(spark)
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.trim(F.col("value")).alias("text"),
     )
+    if manifest is not None:
+        holder = F.element_at(F.split("src_file", "/"), -2)
+        files = files.select(holder.alias("folder"), "text").join(manifest.select("folder", "src_file", "landed_at"), "folder")
     key = RESPONSE_KEYS[feed]
     records = F.when(F.col("text").startswith("["), F.from_json("text", "array<string>"))
     if key is not None:
@@ -113,9 +121,9 @@ def read_landed_json(spark: SparkSession, path: str, feed: str) -> DataFrame:
         record = F.from_json("record", "map<string,string>")
         payload = [record[k].try_cast(t).alias(name) for k, (name, t) in CANDLE_KEYS.items()]
     else:
-        fields = [f for f in _payload_fields(feed) if f.name not in ("time_from", "time_to")]
+        fields = _payload_fields(feed)
         parsed = F.from_json("record", schemas.StructType(fields))
-        payload = [parsed[f.name].alias(f.name) for f in fields]
+        payload = [parsed[f.name].alias(f.name) for f in fields if f.name not in ("time_from", "time_to")]
         if feed == "news_feed":
             name = F.regexp_extract("src_file", r"/([a-z]+)\.json$", 1)
             day = F.date_format(batch_date_of(F.col("src_file")), "yyyyMMdd")
@@ -123,7 +131,8 @@ def read_landed_json(spark: SparkSession, path: str, feed: str) -> DataFrame:
             for window, (a, b) in NEWS_FILE_WINDOWS.items():
                 start = F.when(name == window, F.concat(day, F.lit("T" + a))).otherwise(start)
                 end = F.when(name == window, F.concat(day, F.lit("T" + b))).otherwise(end)
-            payload = [start.alias("time_from"), end.alias("time_to"), *payload]
+            window = [F.coalesce(parsed["time_from"], start).alias("time_from"), F.coalesce(parsed["time_to"], end).alias("time_to")]
+            payload = [*window, *payload]
     out = rows.select("src_file", F.col("src_pos").cast("int").alias("src_pos"), "landed_at", *payload)
     return out.select(*schemas.FEEDS[feed].fieldNames())
 
