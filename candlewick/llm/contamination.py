@@ -29,6 +29,9 @@ from candlewick.llm.common import WordMemory, plain_word
 MASKS = ["111111", "11101011", "1101000111", "110010100011"]
 # Also for passages of up to SHORT words: with these, one meets any of them in which a fifth is replaced.
 SHORT_MASKS, SHORT = ["1111", "11011"], 15
+# A passage shorter than a mask is found only as it stands, and one shorter than this not at all: it
+# can't be told from chance.
+LEAST_PASSAGE = 4
 # Words that must agree for an overlap to count, or all but a fifth of a shorter passage.
 LEAST_WORDS = 12
 # Benchmark words that one block holds at most: about 100 MB of seeds in each task.
@@ -49,6 +52,13 @@ def word_numbers(text: str, memory: WordMemory) -> np.ndarray:
     return numbers[numbers != 0]
 
 
+def masks_of(words: int) -> list[str]:
+    """The masks that find a passage of so many words."""
+    if words < len(MASKS[0]):
+        return ["1" * words]
+    return MASKS + SHORT_MASKS if words <= SHORT else MASKS
+
+
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of the kept words of every run as long as the mask."""
     runs = max(0, len(words) - len(mask) + 1)
@@ -79,17 +89,18 @@ class Block:
         found = [
             np.stack([h := seed_hashes(p, m), np.full(len(h), i, np.uint64), np.arange(len(h), dtype=np.uint64)])
             for i, p in enumerate(self.passages)
-            for m in (MASKS + SHORT_MASKS if len(p) <= SHORT else MASKS)
+            for m in masks_of(len(p))
         ]
         seeds = np.concatenate([np.empty((3, 0), np.uint64), *found], axis=1)
         self.hashes, self.item, self.at = seeds[:, np.argsort(seeds[0], kind="stable")]
+        self.masks = sorted({m for p in self.passages for m in masks_of(len(p))})
         self.known = np.zeros(1 << FILTER_BITS, bool)
         self.known[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
 
     def overlaps(self, words: np.ndarray) -> list[dict]:
         """Each passage's longest overlap with a document."""
         lines = set()
-        for mask in MASKS + SHORT_MASKS:
+        for mask in self.masks:
             hashes = seed_hashes(words, mask)
             for place in np.nonzero(self.known[hashes >> np.uint64(64 - FILTER_BITS)])[0]:
                 low, high = np.searchsorted(self.hashes, hashes[place], "left"), np.searchsorted(self.hashes, hashes[place], "right")
@@ -103,21 +114,21 @@ class Block:
             n = int(agrees[first:last].sum())
             if n < LEAST_WORDS and 5 * int(agrees.sum()) >= 4 * len(passage):  # replaced words near the ends
                 first, last, n = 0, len(agrees), int(agrees.sum())
-            if n >= min(LEAST_WORDS, 0.8 * len(passage)) and n > best.get(item, {"agreeing": 0})["agreeing"]:
+            least = min(LEAST_WORDS, 0.8 * len(passage)) if len(passage) >= len(MASKS[0]) else len(passage)
+            if n >= least and n > best.get(item, {"agreeing": 0})["agreeing"]:
                 best[item] = {"item_id": self.ids[item], "start": begin + first + shift, "words": last - first, "agreeing": n}
         return list(best.values())
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Block]:
     """The passages in blocks of at most BLOCK_WORDS words. Equal passages are searched once,
-    under their lowest item_id; passages shorter than the shortest mask can't be told from
-    chance and are left out."""
+    under their lowest item_id; those under LEAST_PASSAGE words are left out."""
     memory = WordMemory(word_number)
     ids, passages, size = [], [], 0
     once = benchmark.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
     for row in once.orderBy("item_id", "text").toLocalIterator():
         words = word_numbers(row["text"], memory)
-        if len(words) < len(MASKS[0]):
+        if len(words) < LEAST_PASSAGE:
             continue
         if passages and size + len(words) > BLOCK_WORDS:
             yield Block(ids, passages)

@@ -20,6 +20,8 @@ WINDOW = 7
 LEAST_BLOCK = 4
 # Characters that a signature has on average, at least half and at most twice as many.
 CHARACTERS = 64
+# A text that repeats itself may have many more. Then the block size grows until it has no more than this.
+MOST_CHARACTERS = 512
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 MULTIPLIER = 0x9E3779B97F4A7C15
 POWERS = np.array([pow(MULTIPLIER, i + 1, 1 << 64) for i in range(WINDOW)], np.uint64)
@@ -57,7 +59,9 @@ def text_fingerprint(text: str) -> str:
     while block * CHARACTERS * 1.5 < len(raw):
         block *= 2
     rolling, own = byte_hashes(raw)
-    return f"{block}:{signature(rolling, own, block)}:{signature(rolling, own, 2 * block)}"
+    while len(first := signature(rolling, own, block)) > MOST_CHARACTERS and block < 1 << 60:
+        block *= 2  # a repetitive text is cut at every repeat
+    return f"{block}:{first}:{signature(rolling, own, 2 * block)}"
 
 
 def fingerprint(text: Column) -> Column:

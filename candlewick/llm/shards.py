@@ -3,7 +3,8 @@
 The ring has SEGMENTS equal segments. Every shard owns several points on it, its virtual
 nodes, and a segment belongs to the first point at or after it. A row's key hashes to a
 segment, and the row goes to that segment's shard. Shards that are full pass the rows
-beyond their bound on, clockwise, to the next shard with room. The bounds add up to the
+beyond their bound on, clockwise, to the next shard with room; of very many shards some own no
+segment and are filled last. The bounds add up to the
 number of rows, so the counts of any two shards differ by one at most. Nearly all rows stay
 where the ring puts them when rows or shards are added.
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,11 +61,13 @@ def share_out(counts: dict[int, int], shards: int) -> dict[int, list[tuple[int,
 
     for cell in sorted(counts):
         beyond[cell] = put(cell, 0, owners[cell // SPLITS])
+    landless = sorted({*range(shards)}.difference(owners))
     for cell, first in beyond.items():
         segment = cell // SPLITS
-        while first < counts[cell]:
-            segment = (segment + 1) % SEGMENTS
-            first = put(cell, first, owners[segment])
+        for shard in chain(owners[segment + 1 :], owners[: segment + 1], landless):
+            if first == counts[cell]:
+                break
+            first = put(cell, first, shard)
     return places
 
 

@@ -67,6 +67,24 @@ def test_token_ids_equal_whole_text_encoding():
         assert tokens.ids(text).tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_token_ids_of_every_letter():
+    tokens = TextTokens(default_tokenizer())
+    for letter in filter(str.isalpha, map(chr, range(0x250))):
+        for word in (f"{letter}stanbul", f"a{letter}", f"B{letter}c!"):
+            want = tokens.tokenizer.encode(word, add_special_tokens=False).ids
+            assert tokens.ids(word).tolist() == want, word
+
+
+def test_more_shards_than_segments_can_name():
+    counts = {cell: 3 for cell in range(0, shards.SEGMENTS * shards.SPLITS, 7)}
+    placed = shards.share_out(counts, 1000)
+    sizes = [0] * 1000
+    for cell, places in placed.items():
+        for (first, shard, _), after in zip(places, [*places[1:], (counts[cell],)]):
+            sizes[shard] += after[0] - first
+    assert sum(sizes) == sum(counts.values()) and max(sizes) - min(sizes) <= 1
+
+
 def test_packing_keeps_every_token_once(spark):
     texts = ["one two three " * n for n in (0, 1, 5, 40, 900, 2500)] + [None, "same", "same"]
     documents = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, length int")

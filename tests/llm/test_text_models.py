@@ -129,6 +129,20 @@ def test_fingerprints_stay_alike_when_texts_do(spark):
     assert near[0] == 1 and near[1] > 0.9 and near[2] < 0.3 and near[3] == near[4] == 0
 
 
+def test_fingerprints_of_repetitive_texts_are_short():
+    for text in ("na" * 500_000, "la la la, " * 100_000, "x" * 1_000_000, "One line.\n" * 90_000):
+        assert len(fingerprint.text_fingerprint(text)) < 1100
+
+
+def test_short_passages_are_found_as_they_stand(spark):
+    words = made_up(5, 400)
+    passages = [" ".join(words[i : i + n]) for i, n in [(0, 3), (10, 4), (20, 5), (30, 6), (40, 12), (60, 40)]]
+    documents = spark.createDataFrame([(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(words[21:25]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(passages)], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.start, r.words) for r in contamination.find_overlaps(documents, benchmark).collect())
+    assert found == sorted([(1, 1, 10, 4), (1, 2, 20, 5), (1, 3, 30, 6), (1, 4, 40, 12), (1, 5, 60, 40)] * 2)
+
+
 def test_wanted_texts_have_lower_loss_differences(spark):
     texts = [" ".join(made_up(i, 200, WORDS[:9] if i % 2 else WORDS[-9:])) for i in range(60)]
     documents = spark.createDataFrame([*enumerate(texts), (60, None), (61, "")], "doc_id long, text string")
