@@ -52,7 +52,7 @@ class WordMemory(dict):
     """Remembers what a function gives for a word. It starts afresh at `limit` words, so
     memory stays bounded however large the vocabulary is."""
 
-    def __init__(self, function: Callable[[str], object], limit: int = 400_000):
+    def __init__(self, function: Callable[[str], object], limit: int = 150_000):
         super().__init__()
         self.function, self.limit = function, limit
 

@@ -34,8 +34,8 @@ class TextTokens:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings inside a text are plain text
-        self.words = WordMemory(self._word, limit=600_000)
-        self.letters = WordMemory(self._letters, limit=400_000)
+        self.words = WordMemory(self._word, limit=150_000)
+        self.letters = WordMemory(self._letters, limit=150_000)
         self.plain = False
         sample = "Ab, cÉ! 12 d's"
         self.by_word = self._encode(sample) == b"".join(map(self._encode, sample.split()))
@@ -51,9 +51,10 @@ class TextTokens:
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(END_MARKS)
-        if self.plain and letters.isalpha() and (letters.isascii() or max(letters) < "ɐ"):
+        lower = letters.lower()  # may hold a mark that is no letter, as that of a dotted capital I
+        if self.plain and lower.isalpha() and (letters.isascii() or max(letters) < "ɐ"):
             marks = word[len(letters) :]
-            return self.letters[letters.lower()] + (self.words[marks] if marks else b"")
+            return self.letters[lower] + (self.words[marks] if marks else b"")
         return self._encode(word)
 
     def ids(self, text: str) -> np.ndarray:
