@@ -9,6 +9,7 @@ candlewick.plans.jobs.
 
 from __future__ import annotations
 
+import json
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import distinct_records
 from candlewick import schemas
-from candlewick.plans import backfill, history, insights, jobs, prediction, reports, signals, warehouse
+from candlewick.plans import backfill, history, insights, jobs, prediction, reports, saved, signals, warehouse
 from candlewick.plans.load import Warehouse
 from candlewick.session import fresh_run_dir
 from candlewick.sources import lake, landing
@@ -476,6 +477,22 @@ def warehouse_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.table_row_counts(_load(spark, folder).warehouse_tables())
 
 
+def query_to_parquet(
+    spark: SparkSession,
+    folder: str,
+    text: str = saved.TRADED_MONEY,
+    parameters: str = '{"otc": false}',
+    run_date: str = "2025-09-14",
+    path: str | None = None,
+) -> DataFrame:
+    """Saves the rows of one SELECT over the master and warehouse tables as the Parquet file of run_date
+    under path (a new shared folder when none is given). parameters: JSON text with the values of
+    the text's named parameters."""
+    load = _load(spark, folder)
+    rows = saved.select(spark, {**load.master_tables(), **load.warehouse_tables()}, text, json.loads(parameters))
+    return saved.save_dated(rows, path or fresh_run_dir(spark, "saved-query"), jobs.as_date(run_date))
+
+
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Key uniqueness and foreign-key violations, one count per rule."""
     load = _load(spark, folder)
