@@ -27,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.common import WordMemory, stored
@@ -233,10 +233,12 @@ def linked_sets(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFram
     sets = stored(sets.select(F.monotonically_increasing_id().alias("key"), "set_id", "r.*"), "distinct-sets")
 
     each = sets.select("key", F.explode("buckets").alias("bucket"))
-    held = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("count"), F.bit_xor(F.xxhash64("key")).alias("mix"), F.min("key").alias("low"), F.max("key").alias("high"))
+    # Most buckets hold one set. Counting within the bucket moves these many rows only once.
+    met = stored(each.withColumn("count", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("count > 1"), "met-in-buckets")
+    held = met.groupBy("bucket", "count").agg(F.bit_xor(F.xxhash64("key")).alias("mix"), F.min("key").alias("low"), F.max("key").alias("high"))
     # Of buckets with the same members one is enough.
-    held = held.where("count > 1").groupBy("count", "mix", "low", "high").agg(F.min("bucket").alias("bucket"))
-    shared = stored(each.join(held.select("bucket", "count"), "bucket"), "shared-buckets")
+    held = held.groupBy("count", "mix", "low", "high").agg(F.min("bucket").alias("bucket"))
+    shared = stored(met.join(held.select("bucket"), "bucket", "left_semi"), "shared-buckets")
     wanted = shared.select("key").distinct().join(sets.select("key", "at", "text_hash"), "key")
     whole = stored(texts.join(wanted, ["at", "text_hash"]).dropDuplicates(["key"]).select("key", "text"), "candidate-texts")
 
