@@ -3,11 +3,14 @@ versions that look at every pair."""
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from candlewick.llm import contamination, fingerprint, language_model, near_duplicates, queries, toxicity
 from candlewick.llm.tokens import default_tokenizer
@@ -150,3 +153,40 @@ def test_wanted_texts_have_lower_loss_differences(spark):
     got = {r.doc_id: r.score for r in language_model.loss_differences(documents, wanted, default_tokenizer()).collect()}
     assert len(got) == 62 and got[60] == got[61] == 0
     assert max(got[i] for i in range(31, 60, 2)) < min(got[i] for i in range(30, 60, 2))
+
+
+def plain_loss_differences(rows, wanted):
+    """The same two models, counted in dictionaries."""
+    encoder = Tokenizer.from_file(default_tokenizer())
+    pairs = []
+    for key, text in rows:
+        ids = encoder.encode(text or "", add_special_tokens=False).ids
+        pairs.append((key, list(zip([-1, *ids], ids))))
+    total, good = Counter(p for _, ps in pairs for p in ps), Counter(p for key, ps in pairs if key in wanted for p in ps)
+    size, words = total.total(), encoder.get_vocab_size()
+
+    def loss(counts, pair):
+        share = (sum(n for (_, t), n in total.items() if t == pair[1]) + 1) / (size + words)
+        return -math.log((counts[pair] + 20 * share) / (sum(n for (b, _), n in counts.items() if b == pair[0]) + 20))
+
+    differences = {p: loss(good, p) - loss(total, p) for p in total}
+    return sorted((key or 0, len(ps), round(sum(map(differences.get, ps)) / max(1, len(ps)), 4)) for key, ps in pairs)
+
+
+@pytest.mark.parametrize("common", [1, 60, 1_000_000])
+def test_losses_equal_a_plain_count_of_all_token_pairs(spark, common):
+    # Each text has rare words of its own topic besides those that all share.
+    rows = [(i, " ".join(made_up(i, 12, WORDS[:6]) + made_up(i + 100, 4, WORDS[6 * i + 6 : 6 * i + 12]))) for i in range(12)]
+    rows += [rows[3], (3, "Another text."), (None, rows[5][1]), (20, None), (21, ""), (22, "once")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("x")).withColumn("wanted", F.lit("y"))
+    wanted = spark.createDataFrame([(3,), (3,), (4,), (None,), (99,)], "doc_id long")
+    scored = language_model.loss_differences(documents, wanted, default_tokenizer(), common)
+    got = sorted((r.doc_id or 0, r.tokens, round(r.score, 4)) for r in scored.collect())
+    expected = plain_loss_differences(rows, {3, 4})
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    assert [g[2] for g in got] == pytest.approx([e[2] for e in expected], abs=2e-4)
+
+
+def test_losses_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert language_model.loss_differences(none, none, default_tokenizer()).collect() == []
