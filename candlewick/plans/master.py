@@ -6,7 +6,8 @@ records and, for a load into tables that already hold
 earlier batches, the stored table; it returns the rows to insert. Stored rows always
 win and are never updated, and new ids continue in input order (landed_at, src_file,
 src_pos), so loading batch by batch in landing order gives the same tables as loading
-everything at once.
+everything at once. A load_ function cleans the records first; the new_ function it calls
+takes cleaned rows, which may also come from a snapshot.
 """
 
 from __future__ import annotations
@@ -75,12 +76,14 @@ def region_rows(market_hours: DataFrame) -> DataFrame:
     return drop_incomplete(blanks_to_null(rows, cols), cols)
 
 
+def new_regions(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    new = insert_if_absent(rows, ["region_name"], INPUT_ORDER, "region_id", landed_file_buckets(), stored)
+    return new.select(*REGION_COLUMNS)
+
+
 def load_regions(market_hours: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """New regions: each region name once, from its first complete record."""
-    new = insert_if_absent(
-        region_rows(market_hours), ["region_name"], INPUT_ORDER, "region_id", landed_file_buckets(), stored
-    )
-    return new.select(*REGION_COLUMNS)
+    return new_regions(region_rows(market_hours), stored)
 
 
 def exchange_rows(market_hours: DataFrame, regions: DataFrame) -> DataFrame:
@@ -98,18 +101,16 @@ def exchange_rows(market_hours: DataFrame, regions: DataFrame) -> DataFrame:
     return lookup_join(pieces, region_ids, "region").drop("region")
 
 
+def new_exchanges(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    order = [*INPUT_ORDER, "list_pos"]
+    new = insert_if_absent(rows, ["exchange_name"], order, "exchange_id", landed_file_buckets(), stored)
+    return new.select(*EXCHANGE_COLUMNS)
+
+
 def load_exchanges(market_hours: DataFrame, regions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """New exchanges: each name once, from its first occurrence by input order and list
     position, with that occurrence's region."""
-    new = insert_if_absent(
-        exchange_rows(market_hours, regions),
-        ["exchange_name"],
-        [*INPUT_ORDER, "list_pos"],
-        "exchange_id",
-        landed_file_buckets(),
-        stored,
-    )
-    return new.select(*EXCHANGE_COLUMNS)
+    return new_exchanges(exchange_rows(market_hours, regions), stored)
 
 
 def industry_rows(company_listings: DataFrame) -> DataFrame:
@@ -121,17 +122,15 @@ def industry_rows(company_listings: DataFrame) -> DataFrame:
     return drop_incomplete(blanks_to_null(rows, cols), cols)
 
 
+def new_industries(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    keys = ["industry_name", "industry_sector"]
+    new = insert_if_absent(rows, keys, INPUT_ORDER, "industry_id", landed_file_buckets(), stored)
+    return new.select(*INDUSTRY_COLUMNS)
+
+
 def load_industries(company_listings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """New industries: each (industry, sector) pair once, numbered by first appearance."""
-    new = insert_if_absent(
-        industry_rows(company_listings),
-        ["industry_name", "industry_sector"],
-        INPUT_ORDER,
-        "industry_id",
-        landed_file_buckets(),
-        stored,
-    )
-    return new.select(*INDUSTRY_COLUMNS)
+    return new_industries(industry_rows(company_listings), stored)
 
 
 def sic_rows(company_listings: DataFrame) -> DataFrame:
@@ -147,14 +146,17 @@ def sic_rows(company_listings: DataFrame) -> DataFrame:
     return drop_incomplete(rows, ["sic_id", "sic_industry", "sic_sector"])
 
 
+def new_sic_industries(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The SIC industries to store, with the date of the pull that named each."""
+    kept = first_come_pairs(rows, ["sic_id"], ["sic_industry", "sic_sector"], INPUT_ORDER, stored)
+    return kept.select(*SIC_COLUMNS, batch_date_of(F.col("src_file")).alias("batch_date"))
+
+
 def load_sic_industries(company_listings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """New SIC industries. Walking the rows in input order, a row is stored only when
     neither its code nor its label pair is stored already: a label pair keeps its first
     code, and a stored code never takes new labels."""
-    kept = first_come_pairs(
-        sic_rows(company_listings), ["sic_id"], ["sic_industry", "sic_sector"], INPUT_ORDER, stored
-    )
-    return kept.select(*SIC_COLUMNS)
+    return new_sic_industries(sic_rows(company_listings), stored).select(*SIC_COLUMNS)
 
 
 def listed_companies(company_listings: DataFrame) -> DataFrame:
@@ -228,12 +230,15 @@ def company_rejects(tagged: DataFrame) -> DataFrame:
     return distinct_records(rejected)
 
 
+def new_companies(accepted: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    new = insert_if_absent(accepted, COMPANY_KEY, INPUT_ORDER, "company_id", landed_file_buckets(), stored)
+    return new.select(*COMPANY_COLUMNS, *PROVENANCE_COLUMNS)
+
+
 def load_companies(tagged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """New companies: the first accepted row per (ticker, delisted flag), numbered in input
     order, with the provenance of that row."""
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
-    new = insert_if_absent(accepted, COMPANY_KEY, INPUT_ORDER, "company_id", landed_file_buckets(), stored)
-    return new.select(*COMPANY_COLUMNS, *PROVENANCE_COLUMNS)
+    return new_companies(tagged.where(F.col("reason").isNull()).drop("reason"), stored)
 
 
 def export_companies(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import distinct_records
 from candlewick import schemas
-from candlewick.plans import backfill, history, insights, jobs, prediction, reports, saved, signals, warehouse
+from candlewick.plans import backfill, history, insights, jobs, master, prediction, reports, restore, saved, signals, warehouse
 from candlewick.plans.load import Warehouse
 from candlewick.session import fresh_run_dir
 from candlewick.sources import lake, landing
@@ -418,6 +418,15 @@ def monthly_company_refresh(spark: SparkSession, folder: str, run_date: str | No
     return out
 
 
+def restore_master_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the five master tables in a fresh store from the snapshots that loading them
+    left, and returns the companies."""
+    load, store = _load(spark, folder), _store(spark, "restored")
+    load.master_tables()
+    restore.restore_master_tables(store, f"{load.root}/staging")
+    return store.require(jobs.MASTER, "companies").select(*master.COMPANY_COLUMNS)
+
+
 def company_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every company's versions with the dates they held, from all pulls added in order to a
     fresh store."""

@@ -63,11 +63,13 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 def write_staging_snapshot(df: DataFrame, path: str) -> None:
     """Writes cleaned rows as a dated JSON Lines snapshot, replacing that date's snapshot.
-    Null fields are written as nulls rather than left out, so every line has every key."""
+    Null fields are written as nulls rather than left out, so every line has every key, and
+    times keep their microseconds, which order the rows when they are loaded again."""
     (
         df.hint("rebalance", "batch_date")
         .write.option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .mode("overwrite")
         .partitionBy("batch_date")
         .json(path)
