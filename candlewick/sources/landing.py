@@ -59,6 +59,10 @@ def load_landed_json(spark: SparkSession, folder: str, manifest: DataFrame | Non
     return Feeds(**{name: feed(name) for name in schemas.FEEDS})
 
 
+# Streams take files however long ago they landed: a restart after a long stop, or a file
+# delivered weeks late, must still be loaded.
+MAX_FILE_AGE = "36500d"
+
 # The key holding the record array in each feed's response; the company response is a
 # bare array, and a bare array is accepted for every feed.
 RESPONSE_KEYS = {
@@ -93,7 +97,9 @@ def _payload_fields(feed: str) -> list:
     return [f for f in schemas.FEEDS[feed].fields if f.name not in landing_cols]
 
 
-def read_landed_json(spark: SparkSession, path: str, feed: str, manifest: DataFrame | None = None) -> DataFrame:
+def read_landed_json(
+    spark: SparkSession, path: str, feed: str, manifest: DataFrame | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
     """Landed JSON responses as a landing table: one row per record, with src_file (the
     file), src_pos (the record's position in its array) and landed_at (the file's
     modification time). A response is a bare array or an object holding the array under
@@ -102,9 +108,15 @@ def read_landed_json(spark: SparkSession, path: str, feed: str, manifest: DataFr
 
     Responses that were moved or copied have lost their names and times. A manifest keeps them: one
     row per response with `folder`, the name of the folder that holds it alone, and its
-    src_file and landed_at. Responses that the manifest doesn't name are left out."""
+    src_file and landed_at. Responses that the manifest doesn't name are left out.
+
+    With files_per_trigger the records are a stream that takes so many responses at a time, in the
+    order they landed."""
     use_utc(spark)
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+    reader = spark.read
+    if files_per_trigger:
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, maxFileAge=MAX_FILE_AGE)
+    files = reader.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.trim(F.col("value")).alias("text"),

@@ -11,14 +11,13 @@ days after its batch date simply rebuilds that date again, with all of its files
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
 from candlewick.plans import jobs, warehouse
-
-# Files are taken however long ago they landed: a restart after a long stop, or a file
-# delivered weeks late, must still be loaded.
-MAX_FILE_AGE = "36500d"
+from candlewick.sources.landing import MAX_FILE_AGE
 
 
 def landed_files(spark: SparkSession, folder: str, feed: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -29,7 +28,8 @@ def landed_files(spark: SparkSession, folder: str, feed: str, files_per_trigger:
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, each_batch, checkpoint: str) -> None:
+def run_new_files(stream: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hands the records of every file not yet processed to each_batch, a trigger at a time."""
     query = (
         stream.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
@@ -50,7 +50,7 @@ def incremental_candle_load(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         jobs.load_candle_dates(store, batch, merge=True)
 
-    _run(stream, each_batch, checkpoint)
+    run_new_files(stream, each_batch, checkpoint)
     return store.require(jobs.WAREHOUSE, "fact_candles").select(*warehouse.FACT_CANDLE_COLUMNS)
 
 
@@ -70,5 +70,5 @@ def incremental_news_load(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         jobs.load_news_dates(store, batch, cap, merge=True)
 
-    _run(stream, each_batch, checkpoint)
+    run_new_files(stream, each_batch, checkpoint)
     return store.require(jobs.WAREHOUSE, "dim_news").select(*warehouse.DIM_NEWS_COLUMNS)
