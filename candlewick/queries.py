@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import distinct_records
 from candlewick import schemas
-from candlewick.plans import backfill, history, insights, jobs, master, prediction, reports, restore, saved, signals, warehouse
+from candlewick.plans import backfill, backtest, history, insights, jobs, master, prediction, reports, restore, saved, signals, warehouse
 from candlewick.plans.load import Warehouse
 from candlewick.session import fresh_run_dir
 from candlewick.sources import lake, landing
@@ -379,6 +379,11 @@ def next_session_losses(spark: SparkSession, folder: str, split_date: str = "202
 # ---------------------------------------------------------------- feed health and listing changes
 
 
+def momentum_backtest(spark: SparkSession, folder: str, lookback: int = 20, hold: int = 5, cost: float = 0.001) -> DataFrame:
+    """What keeping the tickers that rose most would have earned, beside holding all of them."""
+    return backtest.momentum_backtest(_load(spark, folder).fact_candles, lookback, hold, cost)
+
+
 def late_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files of every feed that arrived more than a day after their batch date."""
     feeds = landing.load_feeds(spark, folder)
