@@ -89,3 +89,34 @@ def daily_market_brief(fact_candles: DataFrame, mentions: DataFrame, current: Da
         F.coalesce("articles", F.lit(0)).alias("articles"),
         "headline",
     )
+
+
+def news_event_study(fact_candles: DataFrame, mentions: DataFrame, threshold: float = 0.35, window: int = 5) -> DataFrame:
+    """How prices moved around clearly good and bad news, apart from the market's own moves. A session is
+    an event if the mean sentiment of what was published about the ticker since its session before
+    reaches threshold on either side. Per direction and offset, the ticker's sessions from `window`
+    before to `window` after: the events with a return there, its mean excess over the market's,
+    and that mean over its standard error."""
+    sessions = priced_sessions(fact_candles)
+    market = sessions.groupBy("trade_date").agg(F.avg("daily_return").alias("market_return"))
+    nth = F.row_number().over(Window.partitionBy("ticker").orderBy("time_stamp"))
+    numbered = lookup_join(sessions, market, "trade_date").select(
+        "ticker", "time_stamp", "previous", nth.alias("nth"), (F.col("daily_return") - F.col("market_return")).alias("abnormal")
+    )
+    # Exact sums: a mean of doubles may miss a threshold that it equals.
+    score = F.col("ticker_sentiment_score").try_cast("decimal(18,8)")
+    limit = F.count(score) * F.lit(threshold).cast("decimal(18,8)")
+    direction = F.when(F.sum(score) >= limit, "good").when(F.sum(score) <= -limit, "bad")
+    news = news_of_sessions(sessions, mentions).groupBy("ticker", "time_stamp").agg(direction.alias("direction"))
+    events = news.where("direction IS NOT NULL").join(numbered.select("ticker", "time_stamp", "nth"), ["ticker", "time_stamp"])
+    around = events.select("ticker", "direction", "nth", F.explode(F.sequence(F.lit(-window), F.lit(window))).alias("offset"))
+    around = around.withColumn("nth", F.col("nth") + F.col("offset"))
+    moves = around.join(numbered.where("abnormal IS NOT NULL").select("ticker", "nth", "abnormal"), ["ticker", "nth"])
+
+    own = F.col("abnormal")
+    error = F.stddev_samp(own) / F.sqrt(F.count(own))
+    return moves.groupBy("direction", "offset").agg(
+        F.count(own).alias("events"),
+        F.avg(own).alias("mean_abnormal"),
+        F.when(F.min(own) < F.max(own), F.try_divide(F.avg(own), error)).alias("t_stat"),
+    )

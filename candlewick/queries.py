@@ -379,6 +379,12 @@ def next_session_losses(spark: SparkSession, folder: str, split_date: str = "202
 # ---------------------------------------------------------------- feed health and listing changes
 
 
+def news_event_study(spark: SparkSession, folder: str, threshold: float = 0.35, window: int = 5) -> DataFrame:
+    """How prices moved in the sessions around clearly good and bad news about a company."""
+    load = _load(spark, folder)
+    return signals.news_event_study(load.fact_candles, load.news_company_entries, threshold, window)
+
+
 def momentum_backtest(spark: SparkSession, folder: str, lookback: int = 20, hold: int = 5, cost: float = 0.001) -> DataFrame:
     """What keeping the tickers that rose most would have earned, beside holding all of them."""
     return backtest.momentum_backtest(_load(spark, folder).fact_candles, lookback, hold, cost)

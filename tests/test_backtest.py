@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from candlewick import queries
 from candlewick.plans.backtest import momentum_backtest
 
 SCHEMA = "ticker string, time_stamp timestamp, open double, high double, low double, close double, vwap double, volume long, trades long"
@@ -33,3 +34,9 @@ def test_picks_costs_and_values(spark):
 def test_too_few_dates_give_no_rows(spark):
     assert momentum_backtest(candles(spark, {"A": [1.0, 2.0]})).count() == 0
     assert momentum_backtest(candles(spark, {"A": [1.0]}).limit(0)).count() == 0
+
+
+def test_landed_prices_and_news_give_results(spark, small_folder):
+    study = {(r.direction, r.offset) for r in queries.news_event_study(spark, small_folder).collect()}
+    assert ("good", 0) in study and all(-5 <= offset <= 5 for _, offset in study)
+    assert queries.momentum_backtest(spark, small_folder).count() > 0
