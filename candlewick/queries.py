@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import distinct_records
 from candlewick import schemas
-from candlewick.plans import backfill, backtest, history, insights, jobs, master, prediction, reports, restore, saved, signals, warehouse
+from candlewick.plans import backfill, backtest, history, insights, jobs, master, outlook, prediction, reports, restore, saved, signals, warehouse
 from candlewick.plans.load import Warehouse
 from candlewick.session import fresh_run_dir
 from candlewick.sources import lake, landing
@@ -363,6 +363,12 @@ def daily_market_brief(spark: SparkSession, folder: str, top: int = 10) -> DataF
     return signals.daily_market_brief(load.fact_candles, load.news_company_entries, load.current_companies, top)
 
 
+def sector_outlook(spark: SparkSession, folder: str, days: int = 30, span: int = 20) -> DataFrame:
+    """The industry sectors ranked by price trend, price forecast, recent news and trading interest."""
+    load = _load(spark, folder)
+    return outlook.sector_outlook(load.fact_candles, load.news_company_entries, load.current_companies, days, span)
+
+
 def next_session_model(spark: SparkSession, folder: str, split_date: str = "2025-08-29") -> DataFrame:
     """How likely each ticker's next close is higher, by a model of the sessions up to split_date. The
     model is saved under the shared folder."""
