@@ -36,7 +36,11 @@ TEXTS_AT_ONCE = 500
 # A run of words is frequent if this share of documents holds it. Only frequent runs weigh less,
 # down to 1 - DAMPING if all hold them: more would part near copies of which there are many.
 FREQUENT, DAMPING = 0.01, 0.25
-DOCUMENTS_AT_ONCE = 2000
+# Runs are first counted in 2 ** CELL_BITS cells, by the highest bits of their hashes.
+CELL_BITS = 18
+CELL_SHIFT = np.uint64(64 - CELL_BITS)
+# Runs that a task holds at a time to count them one by one.
+RUNS_COUNTED_AT_ONCE = 1_000_000
 # Runs of one text that are sampled together, which bounds the memory for very long texts.
 RUNS_AT_ONCE = 20_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -59,48 +63,74 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingles(text: str, memory: WordMemory) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a text's runs of words, in order, and how often each occurs. A text of
-    fewer words has one run; an empty text has none."""
+def run_hashes(text: str, memory: WordMemory) -> np.ndarray:
+    """The hashes of a text's runs of words as they stand. A text of fewer words has one run; an
+    empty text has none."""
     words = memory.array(text.split(), np.uint64)
     if not len(words):
-        return words, np.empty(0)
+        return words
     size = min(SHINGLE, len(words))
     n = len(words) - size + 1
     total = np.zeros(n, np.uint64)
     for i in range(size):
         total = (total + words[i : i + n]) * GOLDEN
         total ^= total >> np.uint64(32)
-    return np.unique(total, return_counts=True)
+    return total
+
+
+def shingles(text: str, memory: WordMemory) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct runs of words, in order of their hashes, and how often each occurs."""
+    return np.unique(run_hashes(text, memory), return_counts=True)
+
+
+def crowded_cells(texts: DataFrame, least: float) -> np.ndarray:
+    """Which of the cells that runs fall into by their hash hold at least so many runs. Each task adds
+    up all its texts first."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        memory, cells = WordMemory(word_hash), np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(cells, (run_hashes(text, memory) >> CELL_SHIFT).astype(np.int64), 1)
+        held = np.nonzero(cells)[0]
+        yield pd.DataFrame({"cell": held, "n": cells[held]})
+
+    counts = texts.select("text").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    crowded = np.zeros(1 << CELL_BITS, bool)
+    crowded[counts.where(F.col("n") >= least).toPandas()["cell"].to_numpy(int)] = True
+    return crowded
 
 
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The runs that at least the share FREQUENT of documents hold, in order of their hashes, and
     their weights. There are at most 1 / FREQUENT times as many as an average document has.
-    Slices of documents report the runs frequent among them, so a count may be short by
-    that share at most."""
+
+    A run that is frequent makes its cell crowded, so only the runs of crowded cells are counted one by
+    one. The counts are exact, however the documents are partitioned."""
+    total = texts.count()
+    least = max(3, FREQUENT * total)
+    crowded = crowded_cells(texts, least)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memory = WordMemory(word_hash)
+        memory, held, size = WordMemory(word_hash), [np.empty(0, np.uint64)], 0
 
-        def often(held: list[np.ndarray]) -> pd.DataFrame:
+        def counted() -> pd.DataFrame:
             runs, n = np.unique(np.concatenate(held), return_counts=True)
-            high = n >= max(2, FREQUENT * len(held))
-            return pd.DataFrame({"run": runs[high].view(np.int64), "n": n[high]})
+            return pd.DataFrame({"run": runs.view(np.int64), "n": n})
 
-        held = []
         for batch in batches:
             for text in batch["text"]:
-                held.append(shingles(text, memory)[0])
-                if len(held) == DOCUMENTS_AT_ONCE:
-                    yield often(held)
-                    held = []
+                runs = run_hashes(text, memory)
+                held.append(np.unique(runs[crowded[runs >> CELL_SHIFT]]))
+                size += len(held[-1])
+                if size >= RUNS_COUNTED_AT_ONCE:
+                    yield counted()
+                    held, size = [], 0
         if held:
-            yield often(held)
+            yield counted()
 
-    total = texts.count()
     counts = texts.select("text").mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") >= max(3, FREQUENT * total)).toPandas()
+    rows = counts.where(F.col("n") >= least).toPandas()
     runs = rows["run"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(runs)
     share = np.log(rows["n"].to_numpy(float)[order] / max(1, total) / FREQUENT) / np.log(1 / FREQUENT)

@@ -75,6 +75,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.duplicate_classes(documents.limit(0)).count() == 0
 
 
+def test_frequent_runs_do_not_depend_on_partitions(spark):
+    shared = [made_up(i, 9) for i in range(12)]
+    texts = [" ".join(made_up(i + 100, 20) + [w for k, s in enumerate(shared) if i % (20 * k + 1) == 0 for w in s * 2]) for i in range(900)]
+    documents = spark.createDataFrame([(t,) for t in [*texts, "", "one"]], "text string")
+    memory = near_duplicates.WordMemory(near_duplicates.word_hash)
+    held = Counter(run for t in texts for run in near_duplicates.shingles(t, memory)[0].tolist())
+    want = {run: 1 - 0.25 * math.log(n / 9.02) / math.log(100) for run, n in sorted(held.items()) if n >= 9.02}
+    spread, together = (near_duplicates.frequent_shingles(d) for d in (documents.repartition(40), documents.orderBy("text").coalesce(1)))
+    assert spread[0].tolist() == together[0].tolist() == [*want] and len(want) > 20
+    assert spread[1].tolist() == together[1].tolist() == pytest.approx([*want.values()])
+
+
 def test_a_large_group_of_edited_copies_equals_all_pairs(spark):
     text, pick, texts = made_up(50, 300), random.Random(51), []
     for i in range(600):  # made-up edits: each copy has other words replaced
