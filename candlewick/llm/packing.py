@@ -26,8 +26,11 @@ SEQUENCE = 2048
 END_ID = 1
 # Lengths are rounded up to a multiple of this within the linear program.
 UNIT = 16
-# Cells that each class is split into, so that a frequent length does not meet in one task.
-SPLITS = 64
+# Cells that each class is split into at least, and pieces in a cell, about, beyond that: a frequent
+# length, such as that of full pieces, is spread over as many tasks as it needs.
+SPLITS, PIECES_PER_CELL = 64, 100_000
+# A cell's number is its class times this, and its number within the class.
+CLASS = 1 << 32
 PLACE = "cell long, places array<struct<first: long, sequence: long, each: long>>"
 
 
@@ -111,7 +114,7 @@ def cell_places(counts: dict[int, int], room: int) -> list[tuple[int, list[tuple
     each sequence from there on takes."""
     by_class: dict[int, int] = {}
     for cell, n in counts.items():
-        by_class[cell // SPLITS] = by_class.get(cell // SPLITS, 0) + n
+        by_class[cell // CLASS] = by_class.get(cell // CLASS, 0) + n
     spans: dict[int, list[tuple[int, int, int]]] = {size: [] for size in by_class}
     given, sequence = dict.fromkeys(by_class, 0), 0
     for pattern, n in cutting_patterns(by_class, room):
@@ -121,7 +124,7 @@ def cell_places(counts: dict[int, int], room: int) -> list[tuple[int, list[tuple
         sequence += n
     rows, before = [], dict.fromkeys(by_class, 0)
     for cell in sorted(counts):
-        size, begin = cell // SPLITS, before[cell // SPLITS]
+        size, begin = cell // CLASS, before[cell // CLASS]
         before[size] = end = begin + counts[cell]
         ends = [first for first, *_ in spans[size][1:]] + [given[size]]
         # Ranks within the cell; a span that began earlier starts at a rank below 0.
@@ -139,8 +142,10 @@ def pack_pieces(pieces: DataFrame, length: int = SEQUENCE) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     size = F.ceil(F.col("length") / UNIT)
-    cell = size * SPLITS + F.pmod(F.xxhash64(*pieces.columns), F.lit(SPLITS))
-    held = stored(pieces.select(F.struct("*").alias("piece"), cell.alias("cell")), "token-pieces")
+    held = stored(pieces.select(F.struct("*").alias("piece"), size.alias("size"), F.xxhash64(*pieces.columns).alias("spot")), "token-pieces")
+    splits = {r["size"]: max(SPLITS, -(-r["count"] // PIECES_PER_CELL)) for r in held.groupBy("size").count().collect()}
+    of_class = F.element_at(F.create_map(*(F.lit(n).cast("long") for pair in (splits or {0: 1}).items() for n in pair)), F.col("size"))
+    held = held.select("piece", (F.col("size") * CLASS + F.pmod("spot", of_class)).alias("cell"))
     counts = {r["cell"]: r["count"] for r in held.groupBy("cell").count().collect()}
     places = pieces.sparkSession.createDataFrame(cell_places(counts, length // UNIT), PLACE)
     placed = take_places(held, "cell", F.xxhash64("piece"), places)

@@ -99,6 +99,15 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.packed_documents(documents.limit(0), default_tokenizer()).count() == 0
 
 
+def test_a_frequent_length_is_spread_over_more_cells(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_CELL", 10)
+    pieces = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, 2048).otherwise(F.col("id") % 700 + 1).alias("length"))
+    packed = packing.pack_pieces(pieces).toPandas()
+    held = packed.groupby("sequence_id").length.sum()
+    assert sorted(packed.id) == [*range(3000)] and held.max() <= 2048
+    assert len(held) <= 1.05 * packed.length.sum() / 2048 and sorted(held.index) == [*range(len(held))]
+
+
 def test_patterns_come_close_to_a_perfect_packing():
     pick, counts, sequences = np.random.default_rng(1), {}, 3000
     for _ in range(sequences):  # cut full sequences at random: together the parts fill them again
