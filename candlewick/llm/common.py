@@ -43,6 +43,14 @@ def label_sample(labels: DataFrame, label: str, rows_per_class: int) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> DataFrame:
+    """doc_id, label and text of a label_sample's documents: one row for each, however often the table
+    repeats it. Null texts count as empty."""
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    met = texts.join(F.broadcast(label_sample(labels, label, rows_per_class)), "doc_id")
+    return met.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
 def plain_word(word: str) -> str:
     """The word in lower case without the punctuation around it."""
     return word.lower().strip(EDGE_MARKS)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.common import label_sample
+from candlewick.llm.common import labelled_texts
 
 # Labelled documents of each class that the model is fitted on, at most.
 SAMPLE_PER_CLASS = 10_000
@@ -160,8 +160,7 @@ def fit(rows: np.ndarray, good: np.ndarray) -> QualityModel:
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Fits on at most SAMPLE_PER_CLASS labelled documents of each class."""
-    sample = label_sample(labels, "quality", SAMPLE_PER_CLASS)
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = labelled_texts(documents, labels, "quality", SAMPLE_PER_CLASS)
     rows = texts.select("label", figures(F.col("text")).alias("figures")).toPandas()
     values = np.array(rows["figures"].tolist(), float).reshape(-1, len(FIGURES))
     return fit(values, rows["label"].to_numpy(float))

@@ -20,14 +20,16 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.common import WordMemory, label_sample, plain_word
+from candlewick.llm.common import WordMemory, labelled_texts, plain_word
 
 FEATURES = 1 << 18
 # Labelled documents of each class that the model is fitted on, at most.
 SAMPLE_PER_CLASS = 2000
+# Characters of these documents, at most: whole texts are read by one process.
+CHARACTERS_PER_CLASS = 30_000_000
 # Sentences of these documents, with and without a toxic token, that are trained on at most.
 SENTENCES_PER_KIND = 6000
 # A chain is a sentence; longer runs of words continue as a new chain.
@@ -126,11 +128,17 @@ class ToxicityModel:
         return marginals(odds, inside, np.exp(self.moves))[0][chains.step, chains.chain]
 
 
+def copy_marks(words: list[str]) -> list[int]:
+    """The lowest of three hashes over all neighbouring words, which near copies mostly share and
+    texts with only a passage in common hardly ever do."""
+    pairs = np.array([crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])] or [0], np.uint32)
+    return [int((pairs * np.uint32(k)).min()) for k in (1, 0x9E3779B1, 0x85EBCA6B)]
+
+
 def toxic_evidence(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
-    """Words and prefixes that occur almost only in toxic documents. Of near copies, which share
-    their lowest hash of neighbouring words, one counts: their words are no separate evidence."""
-    copies = [min((crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=0) for words in texts]
-    first = np.unique(copies, return_index=True)[1]
+    """Words and prefixes that occur almost only in toxic documents. Of near copies with the same label
+    one counts: their words are no separate evidence."""
+    first = [*{(bool(label), *copy_marks(words)): i for i, (words, label) in enumerate(zip(texts, toxic))}.values()]
     texts, toxic = [texts[i] for i in first], toxic[first]
     seen = WordMemory(lambda w: word_features(w)[:-1], limit=50_000)
     in_toxic, in_plain = Counter(), Counter()
@@ -206,10 +214,12 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40) -> ToxicityModel:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fits on at most SAMPLE_PER_CLASS labelled documents of each class."""
-    sample = label_sample(labels, "toxic", SAMPLE_PER_CLASS)
-    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows = texts.select("text", "label").toPandas().sort_values(["label", "text"])
+    """Fits on at most SAMPLE_PER_CLASS labelled documents of each class, and of these on as many as
+    have CHARACTERS_PER_CLASS together."""
+    texts = labelled_texts(documents, labels, "toxic", SAMPLE_PER_CLASS)
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    rows = texts.withColumn("so_far", so_far).where(F.col("so_far") <= CHARACTERS_PER_CLASS).select("text", "label")
+    rows = rows.toPandas().sort_values(["label", "text"])
     return fit(rows["text"].tolist(), rows["label"].tolist())
 
 

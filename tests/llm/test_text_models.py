@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from candlewick.llm import contamination, fingerprint, language_model, near_duplicates, queries, toxicity
+from candlewick.llm.common import labelled_texts
 from candlewick.llm.tokens import default_tokenizer
 
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "r", "st", "l")]
@@ -38,6 +39,21 @@ def test_classifiers_take_odd_and_empty_tables(spark, odd_folder):
     assert queries.quality_scores(spark, odd_folder).where("score IS NULL").count() == 0
 
 
+def test_a_passage_in_common_does_not_make_texts_copies():
+    passage, one, other = made_up(1, 30), made_up(2, 300), made_up(3, 300)
+    marks = toxicity.copy_marks(passage + one)
+    assert marks == toxicity.copy_marks(passage + one) != toxicity.copy_marks(passage + other)
+    assert len(toxicity.copy_marks([])) == len(toxicity.copy_marks(["one"])) == 3
+
+
+def test_labelled_texts_are_few_however_often_they_repeat(spark):
+    documents = spark.createDataFrame([(i % 5, None if i % 5 == 4 else f"text {i % 5}") for i in range(100)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (1, 0), (2, 0), (4, 1), (9, 1), (None, 1)], "doc_id long, good int")
+    got = sorted(tuple(r) for r in labelled_texts(documents, labels, "good", 10).collect())
+    assert got == [(0, 1, "text 0"), (1, 0, "text 1"), (2, 0, "text 2"), (4, 1, "")]
+    assert labelled_texts(documents, labels, "good", 1).count() <= 2
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     odds, moves = np.array([[0.5], [3.0], [0.2], [1.5]]), np.array([[2.0, 0.5], [0.7, 3.0]])
     total, toxic, moved = 0.0, np.zeros(4), np.zeros((2, 2))
