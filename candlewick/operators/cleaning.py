@@ -22,8 +22,17 @@ def landed_file_buckets() -> list:
 
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per landed record: copies of a record share src_file and src_pos and are
-    equal in every column, so any one of them stands for all."""
-    return df.dropDuplicates(RECORD_KEY)
+    equal in every column, so any one of them stands for all. Records are dealt out before
+    copies are looked for: that sorts them in small parts, where sorting whole input splits
+    would spill."""
+    return df.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)
+
+
+def distinct_by_date(df: DataFrame) -> DataFrame:
+    """distinct_records of rows that have their batch_date, laid out in its order, so that they
+    can be written by date without being moved again. A date with many records is split."""
+    keys = ["batch_date", *RECORD_KEY]
+    return df.repartitionByRange(*keys).dropDuplicates(keys)
 
 
 def blanks_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:

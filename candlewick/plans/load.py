@@ -27,13 +27,14 @@ from candlewick.sources import lake
 from candlewick.sources.landing import Feeds
 
 
-def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), in_order: bool = False) -> DataFrame:
     """Writes a table to Parquet, replacing what the folder held, and returns it read
     back with the same columns and types. A partitioned table is rebalanced on its
     partition columns first, so each task writes few files and adaptive execution
-    splits a partition that holds most of the rows."""
+    splits a partition that holds most of the rows; one whose rows lie in the order of
+    these columns (in_order) is written as it is."""
     spark = df.sparkSession
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by and not in_order else df
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -50,7 +51,9 @@ class Warehouse:
     """Master and warehouse tables of loading every landed record at once, stored under
     root. Each property builds its table from the stored tables it depends on."""
 
-    def __init__(self, feeds: Feeds, root: str, news_cap: int = warehouse.NEWS_REQUEST_CAP):
+    def __init__(self, feeds: Feeds, root: str, news_cap: int = warehouse.NEWS_REQUEST_CAP, repeats: bool = True):
+        """repeats: whether the news feed may hold a record more than once, or in no order of dates."""
+        self.repeats = repeats
         self.feeds = feeds
         self.root = root.rstrip("/")
         self.news_cap = news_cap
@@ -63,7 +66,12 @@ class Warehouse:
         return self.feeds.spark
 
     def _table(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = (), beside: Sequence[Callable] = ()
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        partition_by: Sequence[str] = (),
+        beside: Sequence[Callable] = (),
+        in_order: bool = False,
     ) -> DataFrame:
         """The named table, built and stored on first use. beside are steps that write what
         belongs to the same load; they run at the same time."""
@@ -72,7 +80,7 @@ class Warehouse:
         with lock:
             if name not in self._tables:
                 self._tables[name] = run_together(
-                    lambda: store_table(build(), f"{self.root}/{name}", partition_by), *beside
+                    lambda: store_table(build(), f"{self.root}/{name}", partition_by, in_order), *beside
                 )[0]
         return self._tables[name]
 
@@ -222,7 +230,7 @@ class Warehouse:
     @property
     def news_rejects(self) -> DataFrame:
         return self._table(
-            "news_rejects", lambda: warehouse.news_reject_rows(self.news_rows, self.news_cap, self.news_files)
+            "news_rejects", lambda: warehouse.news_reject_rows(self.news_rows, self.news_cap, self.news_files, self.repeats)
         )
 
     @property
@@ -231,9 +239,10 @@ class Warehouse:
         facts are built from."""
         return self._table(
             "dim_news",
-            lambda: warehouse.dim_news_rows(self.news_rows, self.news_cap, self.news_files),
+            lambda: warehouse.dim_news_rows(self.news_rows, self.news_cap, self.news_files, self.repeats),
             ["batch_date"],
             beside=[lambda: self.news_rejects],
+            in_order=True,
         )
 
     @property
@@ -282,9 +291,10 @@ class Warehouse:
 
 
 def load_published(spark: SparkSession, lake_root: str, root: str) -> Warehouse:
-    """All master and warehouse tables, loaded under root from the feeds' datasets in a lake."""
+    """All master and warehouse tables, loaded under root from the feeds' datasets in a lake, which
+    hold every record once and by date."""
     feeds = {name: lake.read_published(spark, f"{lake_root}/{dataset}", name) for name, dataset in schemas.LAKE_DATASETS.items()}
-    loaded = Warehouse(Feeds(**feeds), root)
+    loaded = Warehouse(Feeds(**feeds), root, repeats=False)
     loaded.master_tables()
     loaded.warehouse_tables()
     return loaded

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.text import is_blank
 from candlewick.functions.time import batch_date_of, calendar_columns, crawl_of, time_id_of
-from candlewick.operators.cleaning import INPUT_ORDER, distinct_records, landed_file_buckets, require_columns
+from candlewick.operators.cleaning import INPUT_ORDER, distinct_by_date, distinct_records, landed_file_buckets, require_columns
 from candlewick.operators.joins import lookup_join
 from candlewick.operators.keys import insert_if_absent, last_per_key, max_id, number_rows
 from candlewick.sources.landing import news_columns, ohlc_columns
@@ -320,9 +320,11 @@ def dim_news_rows(rows: DataFrame, cap: int, files: DataFrame, repeats: bool = T
 
     news_id is the date's days since 1970 * 10^14 plus the record's position within it (see
     news_files). It depends only on the date's own files, so a rerun of the date gives the
-    same ids. Records of a file without a dated folder have no date and are left out."""
+    same ids. Records of a file without a dated folder have no date and are left out. The rows
+    come in the order of their dates, or without repeats as they lie in rows."""
     valid = rows.where(news_reject_reason().isNull() & F.col("batch_date").isNotNull())
-    numbered = select_news_windows(valid, cap, files, repeats)
+    numbered = select_news_windows(valid, cap, files, repeats=False)
+    numbered = distinct_by_date(numbered) if repeats else numbered
     time_id = time_id_of(F.col("batch_date"))
     return numbered.select(
         news_id_of(F.col("batch_date"), F.col("file_offset") + F.col("src_pos")).alias("news_id"),
