@@ -310,8 +310,9 @@ def load_news_dates(
     rejects = warehouse.news_reject_rows(rows, cap, files, repeats=False)
     _check_rejects(rejects, "news", on_error)
     lake.replace_partitions(rejects, store.path("rejects", "news"), dates)
-    # The accepted records feed dim_news, dim_topics and both facts.
-    news = lake.stored_once(warehouse.dim_news_rows(rows, cap, files, repeats=False), "news")
+    # The accepted records feed dim_news, dim_topics and both facts. Each reads its own columns from
+    # the lake, where records lie by date already, so that no article is moved or stored twice.
+    news = warehouse.dim_news_rows(rows, cap, files, repeats=False)
 
     def write_topic_names() -> None:
         new_topics = warehouse.dim_topics_rows(news, store.warehouse_table("dim_topics"))
@@ -327,7 +328,7 @@ def load_news_dates(
 
     def write_news() -> None:
         lake.replace_partitions(
-            news.select(*STORED_WAREHOUSE["dim_news"].fieldNames()), store.path(WAREHOUSE, "dim_news"), dates
+            news.select(*STORED_WAREHOUSE["dim_news"].fieldNames()), store.path(WAREHOUSE, "dim_news"), dates, in_order=True
         )
 
     def write_companies() -> None:

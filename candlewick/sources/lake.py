@@ -9,30 +9,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from candlewick import schemas
 from candlewick.functions.time import batch_date_of
 from candlewick.operators.cleaning import RECORD_KEY
-from candlewick.session import fresh_run_dir, path_exists, shared_dir
+from candlewick.session import fresh_run_dir, path_exists
 
 
-def replace_partitions(df: DataFrame, path: str, dates: Sequence = ()) -> None:
+def replace_partitions(df: DataFrame, path: str, dates: Sequence = (), in_order: bool = False) -> None:
     """Writes rows partitioned by batch_date, replacing the partitions present in the rows.
 
     dates names all batch dates being rebuilt. Their stored partitions are emptied first, so
     that a date without rows any more keeps none; a load that stops in between is completed by
     running it again. df must not read from path then. Rows are rebalanced on batch_date
     first, so a partition is written by few tasks and adaptive execution splits one that
-    holds most rows."""
+    holds most rows; rows that lie in the order of their dates already (in_order) aren't moved."""
     spark = df.sparkSession
     for partition in (f"{path}/batch_date={d}" for d in dates):
         if path_exists(spark, partition):
             spark.createDataFrame([], df.drop("batch_date").schema).write.mode("overwrite").parquet(partition)
     (
-        df.hint("rebalance", "batch_date")
+        (df if in_order else df.hint("rebalance", "batch_date"))
         .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy("batch_date")
@@ -95,20 +95,20 @@ def publish_feed(feed: DataFrame, path: str) -> DataFrame:
     return records
 
 
-def publish_increment(landed: DataFrame, path: str, feed: str, dates: Sequence) -> DataFrame:
-    """Adds newly landed records to the lake partitions of their batch dates, keeping the
-    records those partitions already hold. The merged rows are checkpointed to the
-    shared folder before the partitions are replaced, so the write never reads the
-    files it replaces; replaying the same files changes nothing."""
-    spark = landed.sparkSession
-    merged = with_batch_date(landed)
+def publish_increment(landed: DataFrame, path: str, feed: str, dates: Sequence) -> None:
+    """Adds newly landed records to the lake partitions of their batch dates. Records that these
+    hold already are left out, so replaying the same files, also after a write that stopped
+    half way, changes nothing. Of the stored records only the keys are read, and none is
+    written again."""
+    spark, keys = landed.sparkSession, ["batch_date", *RECORD_KEY]
+    records = with_batch_date(landed).withColumn("_stored", F.lit(False))
     if path_exists(spark, path):
-        stored = spark.read.schema(lake_schema(feed)).parquet(path).where(F.col("batch_date").isin(list(dates)))
-        merged = merged.unionByName(stored)
-    shared_dir(spark)
-    merged = merged.dropDuplicates(RECORD_KEY).checkpoint(eager=True)
-    replace_partitions(merged, path)
-    return merged
+        stored = spark.read.schema(lake_schema(feed)).parquet(path)
+        stored = stored.where(F.col("batch_date").isin(list(dates)) | F.col("batch_date").isNull())
+        records = records.unionByName(stored.select(*keys, F.lit(True).alias("_stored")), allowMissingColumns=True)
+    stored_first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_stored")))
+    new = records.repartitionByRange(*keys).withColumn("_nth", stored_first).where("_nth = 1 AND NOT _stored")
+    new.drop("_nth", "_stored").write.mode("append").partitionBy("batch_date").parquet(path)
 
 
 def lake_schema(feed: str) -> StructType:

@@ -8,6 +8,7 @@ import datetime as dt
 from candlewick.operators.cleaning import distinct_records
 from candlewick.plans import warehouse
 from candlewick.schemas import FEEDS
+from candlewick.sources import lake
 
 DAY = dt.date(2025, 7, 1)
 
@@ -28,6 +29,9 @@ def moves(df) -> list[str]:
     return [part for part in text.split("Exchange ")[1:] if part.startswith(("hashpartitioning(", "rangepartitioning("))]
 
 
+def stored_files(folder) -> set[str]:
+    return {str(f.relative_to(folder)) for f in folder.rglob("*.parquet")}
+
 
 def test_copies_are_looked_for_after_records_are_dealt_out(spark):
     rows = articles(spark, ("full", 0), ("full", 1), ("full", 0))
@@ -42,3 +46,19 @@ def test_articles_come_in_the_order_of_their_dates(spark):
     found = warehouse.dim_news_rows(rows, 1000, files)
     assert sorted(r.title for r in found.collect()) == ["full 0", "full 1"]
     assert any(m.startswith("rangepartitioning(batch_date") for m in moves(found))
+
+
+
+def test_new_records_leave_stored_ones_where_they_are(spark, tmp_path):
+    folder = tmp_path / "news"
+
+    def publish(*places):
+        lake.publish_increment(articles(spark, *places), str(folder), "news_feed", [DAY])
+        return sorted(r.title for r in lake.read_lake(spark, str(folder), "news_feed").collect())
+
+    assert publish(("am", 0), ("am", 0)) == ["am 0"]
+    first = stored_files(folder)
+    assert publish(("am", 0), ("am", 1), ("pm", 0)) == ["am 0", "am 1", "pm 0"]
+    second = stored_files(folder)
+    assert first < second
+    assert publish(("am", 0), ("am", 1), ("pm", 0)) == ["am 0", "am 1", "pm 0"]
