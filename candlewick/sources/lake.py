@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from candlewick import schemas
 from candlewick.functions.time import batch_date_of
-from candlewick.operators.cleaning import RECORD_KEY
+from candlewick.operators.cleaning import RECORD_KEY, distinct_by_date
 from candlewick.session import fresh_run_dir, path_exists
 
 
@@ -90,8 +90,8 @@ def with_batch_date(feed: DataFrame) -> DataFrame:
 def publish_feed(feed: DataFrame, path: str) -> DataFrame:
     """Writes one feed's records to its lake dataset, partitioned by batch date; a record
     delivered twice is written once. Returns what was written, per batch date."""
-    records = with_batch_date(feed).dropDuplicates(RECORD_KEY)
-    replace_partitions(records, path)
+    records = distinct_by_date(with_batch_date(feed))
+    replace_partitions(records, path, in_order=True)
     return records
 
 

@@ -48,6 +48,11 @@ def test_articles_come_in_the_order_of_their_dates(spark):
     assert any(m.startswith("rangepartitioning(batch_date") for m in moves(found))
 
 
+def test_publishing_a_feed_moves_its_records_once(spark, tmp_path):
+    records = lake.publish_feed(articles(spark, ("full", 0), ("full", 0), ("am", 3)), str(tmp_path / "news"))
+    assert len(moves(records)) == 1 and "Aggregate" not in moves(records)[0]
+    assert lake.read_lake(spark, str(tmp_path / "news"), "news_feed").count() == 2
+
 
 def test_new_records_leave_stored_ones_where_they_are(spark, tmp_path):
     folder = tmp_path / "news"
