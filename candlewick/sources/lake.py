@@ -95,20 +95,35 @@ def publish_feed(feed: DataFrame, path: str) -> DataFrame:
     return records
 
 
-def publish_increment(landed: DataFrame, path: str, feed: str, dates: Sequence) -> None:
+def publish_increment(landed: DataFrame, path: str, feed: str, dates: Sequence) -> DataFrame:
     """Adds newly landed records to the lake partitions of their batch dates. Records that these
     hold already are left out, so replaying the same files, also after a write that stopped
-    half way, changes nothing. Of the stored records only the keys are read, and none is
-    written again."""
+    half way, changes nothing.
+
+    Only files that the lake holds already, or that hold a record twice, have their records
+    compared. Those of all other files are written as they lie, without being moved. Of the
+    stored records only the keys are read, and none is written again. Returns the records added."""
     spark, keys = landed.sparkSession, ["batch_date", *RECORD_KEY]
-    records = with_batch_date(landed).withColumn("_stored", F.lit(False))
+    stored = spark.createDataFrame([], lake_schema(feed))
     if path_exists(spark, path):
         stored = spark.read.schema(lake_schema(feed)).parquet(path)
         stored = stored.where(F.col("batch_date").isin(list(dates)) | F.col("batch_date").isNull())
-        records = records.unionByName(stored.select(*keys, F.lit(True).alias("_stored")), allowMissingColumns=True)
-    stored_first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_stored")))
-    new = records.repartitionByRange(*keys).withColumn("_nth", stored_first).where("_nth = 1 AND NOT _stored")
-    new.drop("_nth", "_stored").write.mode("append").partitionBy("batch_date").parquet(path)
+    repeats = F.count(F.lit(1)) > F.count_distinct(F.struct("src_pos"))
+    repeating = landed.groupBy("src_file").agg(repeats.alias("repeats")).where("repeats").select("src_file")
+    to_compare = repeating.union(stored.select("src_file")).distinct().withColumnRenamed("src_file", "_file")
+    to_compare = stored_once(to_compare, "files-to-compare")
+
+    records, named = with_batch_date(landed), F.col("src_file").eqNullSafe(F.col("_file"))
+    new = records.join(to_compare, named, "left_anti")
+    compared = records.join(to_compare, named, "left_semi")
+    if not compared.isEmpty():
+        known = stored.select(*keys, F.lit(True).alias("_stored"))
+        both = compared.withColumn("_stored", F.lit(False)).unionByName(known, allowMissingColumns=True)
+        stored_first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_stored")))
+        first = both.repartitionByRange(*keys).withColumn("_nth", stored_first).where("_nth = 1 AND NOT _stored")
+        new = new.unionByName(first.drop("_nth", "_stored"))
+    new.write.mode("append").partitionBy("batch_date").parquet(path)
+    return new
 
 
 def lake_schema(feed: str) -> StructType:

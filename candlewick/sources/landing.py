@@ -98,7 +98,12 @@ def _payload_fields(feed: str) -> list:
 
 
 def read_landed_json(
-    spark: SparkSession, path: str, feed: str, manifest: DataFrame | None = None, files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    feed: str,
+    manifest: DataFrame | None = None,
+    stream: bool = False,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Landed JSON responses as a landing table: one row per record, with src_file (the
     file), src_pos (the record's position in its array) and landed_at (the file's
@@ -110,12 +115,13 @@ def read_landed_json(
     row per response with `folder`, the name of the folder that holds it alone, and its
     src_file and landed_at. Responses that the manifest doesn't name are left out.
 
-    With files_per_trigger the records are a stream that takes so many responses at a time, in the
-    order they landed."""
+    As a stream, each trigger takes every response that no earlier one took, or with
+    files_per_trigger only so many, in the order they landed."""
     use_utc(spark)
     reader = spark.read
-    if files_per_trigger:
-        reader = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, maxFileAge=MAX_FILE_AGE)
+    if stream:
+        reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
     files = reader.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

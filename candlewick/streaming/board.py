@@ -24,7 +24,6 @@ LOADS = {"ohlc_feed": jobs.load_candle_dates, "news_feed": jobs.load_news_dates}
 PRICES = "batch_date date, ticker string, time_stamp timestamp, volume long, close double"
 NEWS = "batch_date date, ticker string, articles long, title string, published_at timestamp, src_file string, src_pos int"
 BOARD = "ticker string, trade_date date, close double, daily_return double, articles long, headline string, published_at timestamp"
-FILES_PER_TRIGGER = 1000
 
 
 def last_sessions(candles: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,12 +86,16 @@ def follow_responses(
     progress: str,
     feed: str,
     manifest: DataFrame | None = None,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    files_per_trigger: int | None = None,
 ) -> None:
     """Loads every candle or news response under folder that isn't loaded yet into the warehouse
     and the board. progress is the folder that remembers which are; a trigger that was stopped
     is run again whole. manifest is as in read_landed_json. The two feeds have a stream
-    each; run them one after the other, as both write dim_time and the board."""
+    each; run them one after the other, as both write dim_time and the board.
+
+    One trigger takes all of these files, so that each of their dates is rebuilt once. With
+    files_per_trigger it takes only so many, and a date is rebuilt by every trigger that
+    finds a file of it."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         dates = LOADS[feed](store, lake.stored_once(batch, "landed-records"), merge=True)
@@ -101,4 +104,5 @@ def follow_responses(
             lake.replace_partitions(rows(store, dates), store.path("board", part), dates)
             write_board(store)
 
-    run_new_files(landing.read_landed_json(store.spark, folder, feed, manifest, files_per_trigger), each_batch, progress)
+    responses = landing.read_landed_json(store.spark, folder, feed, manifest, True, files_per_trigger)
+    run_new_files(responses, each_batch, progress)

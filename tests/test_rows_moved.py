@@ -6,9 +6,10 @@ from __future__ import annotations
 import datetime as dt
 
 from candlewick.operators.cleaning import distinct_records
-from candlewick.plans import warehouse
+from candlewick.plans import jobs, warehouse
 from candlewick.schemas import FEEDS
 from candlewick.sources import lake
+from candlewick.streaming import board
 
 DAY = dt.date(2025, 7, 1)
 
@@ -67,3 +68,24 @@ def test_new_records_leave_stored_ones_where_they_are(spark, tmp_path):
     second = stored_files(folder)
     assert first < second
     assert publish(("am", 0), ("am", 1), ("pm", 0)) == ["am 0", "am 1", "pm 0"]
+
+
+def test_records_of_new_files_are_added_without_being_moved(spark, tmp_path):
+    def publish(*places):
+        return lake.publish_increment(articles(spark, *places), str(tmp_path / "news"), "news_feed", [DAY])
+
+    for places in ([("am", 0), ("am", 1)], [("pm", 0)]):
+        added = publish(*places)
+        assert moves(added) == [] and added.count() == len(places)
+    assert sorted(r.title for r in publish(("pm", 0), ("pm", 1), ("full", 0), ("full", 0)).collect()) == ["full 0", "pm 1"]
+
+
+def test_one_trigger_takes_all_waiting_responses(spark, tmp_path, monkeypatch):
+    """However many there are, so that none of their dates is rebuilt more than once."""
+    (tmp_path / "ohlc").mkdir()
+    for n in range(1001):
+        (tmp_path / "ohlc" / f"{n}.json").write_text('[{"T": "MADEUP"}]')
+    taken = []
+    monkeypatch.setitem(board.LOADS, "ohlc_feed", lambda store, landed, merge: taken.append(landed.count()))
+    board.follow_responses(jobs.Store(spark, str(tmp_path / "store")), str(tmp_path / "ohlc"), str(tmp_path / "progress"), "ohlc_feed")
+    assert taken == [1001]
