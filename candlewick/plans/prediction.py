@@ -85,7 +85,8 @@ def with_part(features: DataFrame, split_date: str | dt.date) -> DataFrame:
 
 
 def train(features: DataFrame, path: str) -> PipelineModel | None:
-    """Fits the model on the rows of part train and saves it under path, a new folder. Without
+    """Fits the model on the rows of part train, saves it under path, a new folder, and returns it as
+    saved: the fitted one holds on to the session, which can't always be sent to tasks. Without
     such rows there is no model."""
     rows = features.where("part = 'train'").select(F.col("went_up").cast("double").alias("label"), *FEATURES)
     if rows.isEmpty():
@@ -93,7 +94,7 @@ def train(features: DataFrame, path: str) -> PipelineModel | None:
     regression = LogisticRegression(regParam=PENALTY, maxIter=100)
     model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]).fit(rows)
     model.save(path)
-    return model
+    return PipelineModel.load(path)
 
 
 def score(features: DataFrame, model: PipelineModel | None) -> DataFrame:
